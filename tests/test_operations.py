@@ -1,0 +1,19 @@
+import pytest
+from importlib import resources
+
+from hydrotel import queries
+from hydrotel.operators import operations as ops
+from hydrotel.schema import CHANNELS
+from tests.compare import assert_same_rows, duckdb_rows
+from tests.conftest import data_dir
+
+
+def oracle(name):
+    return resources.files("hydrotel.operators").joinpath(f"{name}.sql").read_text()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_daily_operating_summary_matches_sql(spark, scale):
+    folder = data_dir(scale)
+    cols, rows = duckdb_rows(oracle("daily_operating_summary"), folder)
+    assert_same_rows(queries.daily_operating_summary(spark, folder), cols, rows)

@@ -9,8 +9,11 @@ caller may want to vary are keyword arguments with the model's defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hydrotel.operators import operations as ops
+from hydrotel.operators import quality
+from hydrotel.operators import signals as sg
 from hydrotel.tables import read_table
 
 
@@ -54,3 +57,123 @@ def speed_start_stop_counts(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_unit_operations(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts rolled up to unit and month."""
     return ops.monthly_unit_operations(_samples(spark, folder))
+
+
+# -- data quality ------------------------------------------------------------
+
+def _recordings(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "recordings")
+
+
+def validate_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recording: whether its samples may be used, and why not."""
+    return quality.validate_recordings(_recordings(spark, folder), _samples(spark, folder))
+
+
+def parse_time_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recording: the time channel as written, accepted or not, times parsed and not."""
+    return quality.parse_time_channels(_recordings(spark, folder), _samples(spark, folder))
+
+
+def conform_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Per recording: columns in canonical order with extras after, and the missing channels."""
+    return quality.conform_channels(_recordings(spark, folder))
+
+
+def valid_time_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Recordings with a time channel and at least one parseable time."""
+    return quality.valid_time_sources(_recordings(spark, folder), _samples(spark, folder))
+
+
+def day_completeness(spark: SparkSession, folder: str, cutoff: str = "23:59:59") -> DataFrame:
+    """Per unit-day: count, first and last time, and completeness at the cutoff."""
+    return quality.day_completeness(_samples(spark, folder), cutoff)
+
+
+def exportable_days(spark: SparkSession, folder: str, include_incomplete: bool = False) -> DataFrame:
+    """Unit-days that may be exported."""
+    return quality.exportable_days(_samples(spark, folder), include_incomplete)
+
+
+def missing_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical channels without any value in a unit-day."""
+    return quality.missing_channels(_samples(spark, folder))
+
+
+def consolidate_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unit, day and recording: rows and time span that day."""
+    return quality.consolidate_days(_samples(spark, folder))
+
+
+# -- per-sample signals and names ----------------------------------------------
+
+def shift_clock(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorder and plant time of every distinct sample."""
+    return sg.shift_clock(_samples(spark, folder))
+
+
+def assign_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Plant time and day of every distinct timed sample."""
+    return sg.assign_day(_samples(spark, folder))
+
+
+def epoch_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    """Shifted epoch seconds of every distinct timed sample."""
+    return sg.epoch_seconds_of(_samples(spark, folder))
+
+
+def hydraulic_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Blade servo force of every distinct sample."""
+    return sg.hydraulic_force(_samples(spark, folder))
+
+
+def pressure_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Blade servo pressure difference and its limit flag for every distinct sample."""
+    return sg.pressure_delta(_samples(spark, folder))
+
+
+def blade_angle(spark: SparkSession, folder: str) -> DataFrame:
+    """Blade angle in degrees of every distinct sample."""
+    return sg.blade_angle(_samples(spark, folder))
+
+
+def k_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Force and K factor of every distinct sample."""
+    return sg.k_factor(_samples(spark, folder))
+
+
+def channel_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Channels packed into one array, and one read back by position."""
+    return sg.channel_matrix_of(_samples(spark, folder))
+
+
+def day_file_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Matrix and report file names of every unit-day."""
+    return sg.day_file_names(_samples(spark, folder))
+
+
+def day_from_file_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Date and unit read back from the ledger's and the report list's file names."""
+    ledger = read_table(spark, folder, "ledger_entries").select(F.col("archivo").alias("name"))
+    reports = read_table(spark, folder, "report_files").select(F.col("report_name").alias("name"))
+    return sg.parse_day_file_names(ledger.unionByName(reports))
+
+
+def pressure_limit_exceedances(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unit-day counts of pressure differences outside the limits."""
+    return sg.pressure_limit_exceedances(_samples(spark, folder))
+
+
+def elapsed_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Row number and elapsed seconds of every sample in its day."""
+    return sg.elapsed_time(_samples(spark, folder))
+
+
+def sort_within_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Position of every sample in its day."""
+    return sg.sort_within_day(_samples(spark, folder))
+
+
+def operating_series(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-sample series behind the operating plots."""
+    return sg.operating_series(_samples(spark, folder))

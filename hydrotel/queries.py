@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrotel.operators import fatigue as fat
 from hydrotel.operators import operations as ops
 from hydrotel.operators import quality
 from hydrotel.operators import signals as sg
@@ -177,3 +178,37 @@ def sort_within_day(spark: SparkSession, folder: str) -> DataFrame:
 def operating_series(spark: SparkSession, folder: str) -> DataFrame:
     """The per-sample series behind the operating plots."""
     return sg.operating_series(_samples(spark, folder))
+
+
+# -- fatigue -------------------------------------------------------------------
+
+def rainflow_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rainflow cycles of each unit-day's hydraulic force."""
+    return fat.rainflow_cycles(_samples(spark, folder))
+
+
+def turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Reversal points of each unit-day's hydraulic force."""
+    return fat.turning_points_of(_samples(spark, folder))
+
+
+def delta_k_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Cycles reaching each deltaK threshold (14, 10.5 and 7 kN)."""
+    return fat.delta_k_filter(fat.rainflow_cycles(_samples(spark, folder)))
+
+
+def fill_empty_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """Qualifying cycles per unit-day and threshold, with placeholder rows where none qualify."""
+    samples = _samples(spark, folder)
+    return fat.threshold_counts(fat.days_with_samples(samples), fat.rainflow_cycles(samples))
+
+
+def threshold_cycle_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unit-day cycle totals and counts at each threshold range."""
+    samples = _samples(spark, folder)
+    return fat.threshold_cycle_counts(fat.days_with_samples(samples), fat.rainflow_cycles(samples))
+
+
+def cycle_peak_k_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """K factor at each cycle's peak force."""
+    return fat.cycle_peak_k_factor(fat.rainflow_cycles(_samples(spark, folder)))

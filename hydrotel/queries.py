@@ -15,6 +15,7 @@ from hydrotel.operators import fatigue as fat
 from hydrotel.operators import operations as ops
 from hydrotel.operators import quality
 from hydrotel.operators import signals as sg
+from hydrotel.sources import archives as arc
 from hydrotel.tables import read_table
 
 
@@ -212,3 +213,39 @@ def threshold_cycle_counts(spark: SparkSession, folder: str) -> DataFrame:
 def cycle_peak_k_factor(spark: SparkSession, folder: str) -> DataFrame:
     """K factor at each cycle's peak force."""
     return fat.cycle_peak_k_factor(fat.rainflow_cycles(_samples(spark, folder)))
+
+
+# -- archive listing -------------------------------------------------------------
+
+def _archives(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "upload_archives")
+
+
+def file_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Each unit's uploaded archives once, with name and size."""
+    return arc.file_catalog(_archives(spark, folder))
+
+
+def archives_after_cursor(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives whose names sort after their unit's last processed archive."""
+    return arc.archives_after_cursor(_archives(spark, folder), read_table(spark, folder, "unit_cursors"))
+
+
+def selected_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives picked by operators, each once, with the number of picks."""
+    return arc.selected_archives(read_table(spark, folder, "archive_picks"), _archives(spark, folder))
+
+
+def archive_range(spark: SparkSession, folder: str, first: int = 2, last: int = 4) -> DataFrame:
+    """Archives at an inclusive range of name positions per unit."""
+    return arc.archive_range(_archives(spark, folder), first, last)
+
+
+def extract_archive_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Recording files to extract, under flat names unique within each unit."""
+    return arc.extract_archive_members(_archives(spark, folder), read_table(spark, folder, "archive_members"))
+
+
+def unique_member_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Flat unique names for every archive member."""
+    return arc.unique_member_names(_archives(spark, folder), read_table(spark, folder, "archive_members"))

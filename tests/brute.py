@@ -83,3 +83,30 @@ def all_cycles(folder):
         for n, c in enumerate(astm(reversals(series)), start=1):
             rows.append((unit, day, n, *c))
     return rows
+
+
+def flat_names(folder, suffix=None):
+    """Sequential flat naming over all members of listed archives, unit by unit."""
+    _, rows = duckdb_rows(
+        "SELECT a.unit, m.archive_id, a.archive_name, m.member_path, m.size_bytes FROM archive_members m "
+        "JOIN (SELECT DISTINCT archive_id, unit, archive_name FROM upload_archives) a USING (archive_id)", folder)
+    if suffix is not None:
+        rows = [r for r in rows if r[3].endswith(suffix)]
+    by_unit = defaultdict(list)
+    for r in rows:
+        by_unit[r[0]].append(r)
+    out = []
+    for unit, rs in by_unit.items():
+        rs.sort(key=lambda r: (r[2], r[3], r[4]))
+        taken = set()
+        for r in rs:
+            base = r[3].rsplit("/", 1)[-1]
+            stem, ext = (base.rsplit(".", 1)[0], "." + base.rsplit(".", 1)[1]) if "." in base else (base, "")
+            name = base
+            n = 1
+            while name in taken:
+                name = f"{stem}_{n}{ext}"
+                n += 1
+            taken.add(name)
+            out.append((*r, name))
+    return out

@@ -16,6 +16,7 @@ from hydrotel.operators import operations as ops
 from hydrotel.operators import quality
 from hydrotel.operators import signals as sg
 from hydrotel.sources import archives as arc
+from hydrotel.sources import csv_exports as csvx
 from hydrotel.tables import read_table
 
 
@@ -249,3 +250,24 @@ def extract_archive_members(spark: SparkSession, folder: str) -> DataFrame:
 def unique_member_names(spark: SparkSession, folder: str) -> DataFrame:
     """Flat unique names for every archive member."""
     return arc.unique_member_names(_archives(spark, folder), read_table(spark, folder, "archive_members"))
+
+
+# -- legacy CSV exports -----------------------------------------------------------
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "csv_export_lines")
+
+
+def csv_exports_to_day_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Sample rows of the legacy CSV exports, channels matched by header name."""
+    return csvx.csv_samples(_lines(spark, folder))
+
+
+def csv_file_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per CSV export: time column, missing and extra channels, line counts."""
+    return csvx.csv_file_profiles(_lines(spark, folder))
+
+
+def union_recordings(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded recordings and CSV exports stacked into one sample table."""
+    return csvx.union_recordings(_samples(spark, folder), _lines(spark, folder))

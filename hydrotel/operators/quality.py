@@ -140,3 +140,27 @@ def consolidate_days(samples: DataFrame) -> DataFrame:
         F.min("Time").alias("first_time"),
         F.max("Time").alias("last_time"),
     )
+
+
+def quarantine_recordings(recordings: DataFrame, samples: DataFrame) -> DataFrame:
+    """Recordings that must not be used, one row each with stage, source and reason."""
+    v = validate_recordings(recordings, samples).where(~F.col("ok"))
+    return v.select(F.lit("recording").alias("stage"), F.col("recording_id").cast("string").alias("source"),
+                    F.col("reason"))
+
+
+def run_summary(failures: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Per stage: inputs, failures and the failed inputs sorted as text.
+
+    ``inputs`` has one row per (stage, source) considered; ``failures`` one
+    row per (stage, source) that failed.  The failure list is file-level
+    metadata, not samples.
+    """
+    n_in = inputs.groupBy("stage").agg(F.countDistinct("source").alias("n_inputs"))
+    failed = failures.groupBy("stage").agg(
+        F.countDistinct("source").alias("n_failed"),
+        F.sort_array(F.collect_set("source")).alias("failed"))
+    j = n_in.join(failed, "stage", "left")
+    return j.select("stage", "n_inputs",
+                    F.coalesce("n_failed", F.lit(0).cast("long")).alias("n_failed"),
+                    F.coalesce("failed", F.array().cast("array<string>")).alias("failed"))

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hydrotel.operators import fatigue as fat
+from hydrotel.operators import ledger as led
 from hydrotel.operators import operations as ops
 from hydrotel.operators import quality
 from hydrotel.operators import signals as sg
 from hydrotel.sources import archives as arc
 from hydrotel.sources import csv_exports as csvx
+from hydrotel.session import ensure_checkpoint_dir, new_run_dir
 from hydrotel.tables import read_table
 
 
@@ -271,3 +273,54 @@ def csv_file_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def union_recordings(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded recordings and CSV exports stacked into one sample table."""
     return csvx.union_recordings(_samples(spark, folder), _lines(spark, folder))
+
+
+# -- ledger ----------------------------------------------------------------------
+
+def _ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return led.ledger_rows(read_table(spark, folder, "ledger_entries"))
+
+
+def pending_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit-days whose day file the ledger does not name yet."""
+    return led.pending_counts(_samples(spark, folder), _ledger(spark, folder))
+
+
+def pending_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit-days without a fatigue report."""
+    return led.pending_reports(_samples(spark, folder), read_table(spark, folder, "report_files"))
+
+
+def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ledger followed by rows for the days it does not name yet."""
+    return led.append_ledger(_samples(spark, folder), _ledger(spark, folder))
+
+
+def refresh_ledger_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger with fresh counts for every day that has samples."""
+    return led.refresh_ledger_days(_samples(spark, folder), _ledger(spark, folder))
+
+
+def ledger_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ledger saved as a table below the checkpoint root and loaded back."""
+    path = new_run_dir(spark, "ledger") + "/ledger"
+    ensure_checkpoint_dir(spark)
+    led.save_ledger(_ledger(spark, folder), path)
+    return led.load_ledger(spark, path)
+
+
+# -- quarantine and run summary ------------------------------------------------------
+
+def quarantine_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Bad recordings and bad CSV exports, each once with stage and reason."""
+    recs = quality.quarantine_recordings(_recordings(spark, folder), _samples(spark, folder))
+    return recs.unionByName(csvx.rejected_csv_files(_lines(spark, folder)))
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stage: inputs, failures and the failed inputs."""
+    recordings = _recordings(spark, folder)
+    lines = _lines(spark, folder)
+    inputs = (recordings.select(F.lit("recording").alias("stage"), F.col("recording_id").cast("string").alias("source"))
+              .unionByName(lines.select(F.lit("csv").alias("stage"), F.col("file_name").alias("source"))))
+    return quality.run_summary(quarantine_inputs(spark, folder), inputs)

@@ -18,7 +18,18 @@ from hydrotel.operators import quality
 from hydrotel.operators import signals as sg
 from hydrotel.sources import archives as arc
 from hydrotel.sources import csv_exports as csvx
+from hydrotel.functions import clock as clk
+from hydrotel.operators.samples import KEY
+from hydrotel.plans import carry_over as co
+from hydrotel.plans import fatigue_job as fj
+from hydrotel.plans import ingest as ingest_plan
+from hydrotel.plans import ledger_job as lj
+from hydrotel.plans import run as run_plan
+from hydrotel.schema import MATRIX_SUFFIX
 from hydrotel.session import ensure_checkpoint_dir, new_run_dir
+from hydrotel.sinks import csv_files as csvf
+from hydrotel.sinks import matrix_files as mf
+from hydrotel.sinks.files import save_manifest, save_table
 from hydrotel.tables import read_table
 
 
@@ -324,3 +335,101 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     inputs = (recordings.select(F.lit("recording").alias("stage"), F.col("recording_id").cast("string").alias("source"))
               .unionByName(lines.select(F.lit("csv").alias("stage"), F.col("file_name").alias("source"))))
     return quality.run_summary(quarantine_inputs(spark, folder), inputs)
+
+
+# -- exports ---------------------------------------------------------------------------
+
+def _usable_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Samples of recordings whose own metadata allows them: equal channel lengths and a time channel."""
+    ok = quality.usable_recordings(_recordings(spark, folder)).select("recording_id")
+    return _samples(spark, folder).join(ok, "recording_id", "left_semi")
+
+
+def daily_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes one semicolon CSV per unit-day (comma decimals) and returns its lines."""
+    root = new_run_dir(spark, "daily_csv")
+    lines = save_table(csvf.daily_csv_lines(_samples(spark, folder)), f"{root}/lines")
+    save_manifest(csvf.export_daily_csv(lines, f"{root}/files"), f"{root}/manifest")
+    return lines
+
+
+def recording_csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes one semicolon CSV per usable recording (point decimals) and returns the file manifest."""
+    root = new_run_dir(spark, "recording_csv")
+    lines = save_table(csvf.recording_csv_lines(_recordings(spark, folder), _samples(spark, folder)), f"{root}/lines")
+    return save_manifest(csvf.export_recording_csv(lines, f"{root}/files"), f"{root}/manifest")
+
+
+def day_matrix_export(spark: SparkSession, folder: str, include_incomplete: bool = False) -> DataFrame:
+    """Writes one day-matrix file per complete unit-day and returns the matrix rows."""
+    root = new_run_dir(spark, "day_matrix")
+    rows = save_table(mf.day_matrix_rows(_samples(spark, folder), include_incomplete), f"{root}/rows")
+    save_manifest(mf.export_day_matrices(rows, f"{root}/files"), f"{root}/manifest")
+    return rows
+
+
+def mat_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the day matrices of every unit-day, then reads the files back into rows."""
+    root = new_run_dir(spark, "mat_scan")
+    rows = mf.day_matrix_rows(_samples(spark, folder), include_incomplete=True)
+    save_manifest(mf.export_day_matrices(rows, f"{root}/files"), f"{root}/manifest")
+    back = mf.scan_day_matrices(mf.list_files(spark, f"{root}/files", "*" + MATRIX_SUFFIX))
+    name = F.element_at(F.split("path", "/"), -1)
+    return back.select(clk.unit_from_file_name(name).alias("unit"), clk.day_from_file_name(name).alias("day"),
+                       name.alias("file_name"), "row_no", "time_epoch", "data")
+
+
+def fatigue_report_export(spark: SparkSession, folder: str, write_reports: bool = True) -> DataFrame:
+    """Writes one fatigue workbook per unit-day without a report; returns rows per day and sheet."""
+    root = new_run_dir(spark, "fatigue_reports")
+    run = fj.fatigue_job(_samples(spark, folder), read_table(spark, folder, "report_files"), root, write_reports)
+    return run.sheets
+
+
+# -- jobs ------------------------------------------------------------------------------
+
+def archives_to_day_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingests every listed archive's recordings into the day table and returns its rows."""
+    root = new_run_dir(spark, "ingest")
+    result = ingest_plan.ingest(_recordings(spark, folder), _archives(spark, folder), _samples(spark, folder), root)
+    return ingest_plan.ingested_rows(spark, result)
+
+
+def daily_fatigue_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Cycles, deltaK tables and reports for every unit-day without a report; returns the deltaK tables."""
+    root = new_run_dir(spark, "fatigue")
+    run = fj.fatigue_job(_usable_samples(spark, folder), read_table(spark, folder, "report_files"), root)
+    return fj.threshold_rows(run)
+
+
+def daily_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ledger extended with every unit-day it does not name yet."""
+    ensure_checkpoint_dir(spark)
+    path = new_run_dir(spark, "ledger_job") + "/ledger"
+    return lj.ledger_job(_usable_samples(spark, folder), _ledger(spark, folder), path)
+
+
+def archives_to_reports_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One run of every stage, from the archive listing to reports and ledger; one row per stage."""
+    ensure_checkpoint_dir(spark)
+    inputs = run_plan.RunInputs(
+        archives=_archives(spark, folder), recordings=_recordings(spark, folder), samples=_samples(spark, folder),
+        reports=read_table(spark, folder, "report_files"), ledger=read_table(spark, folder, "ledger_entries"),
+        cursors=read_table(spark, folder, "unit_cursors"))
+    return run_plan.run(inputs, new_run_dir(spark, "run"))
+
+
+def carry_over_open_days(spark: SparkSession, folder: str, split: str = "2024-03-16 00:00:00") -> DataFrame:
+    """Two runs split by upload time: each day's state after each run, and its rows in total."""
+    listing = arc.listed_archives(_archives(spark, folder)).select("archive_id", "uploaded_at")
+    owner = _recordings(spark, folder).select("recording_id", "archive_id").join(listing, "archive_id", "left")
+    s = _samples(spark, folder).join(owner.select("recording_id", "uploaded_at"), "recording_id", "left")
+    early = F.coalesce(F.col("uploaded_at") < F.lit(split).cast("timestamp_ntz"), F.lit(False))
+    root = new_run_dir(spark, "carry_over")
+    first = co.apply_run(s.where(early).drop("uploaded_at"), root, 1)
+    co.apply_run(s.where(~early).drop("uploaded_at"), root, 2)
+    final = co.current_status(co.read_status(spark, f"{root}/status"))
+    after1 = first.select(*KEY, F.col("is_complete").alias("_c1"))
+    return final.join(after1, list(KEY), "left").select(
+        *KEY, co.state_text(F.col("_c1")).alias("after_run1"), co.state_text(F.col("is_complete")).alias("after_run2"),
+        F.col("n_samples").alias("n_rows"))

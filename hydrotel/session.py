@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -42,9 +44,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     cluster; the library never picks a machine-local folder on its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root
+    if root:
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is visible to all of its tasks.
+        root = tempfile.mkdtemp(prefix="hydrotel-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        return root
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

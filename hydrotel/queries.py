@@ -30,6 +30,8 @@ from hydrotel.session import ensure_checkpoint_dir, new_run_dir
 from hydrotel.sinks import csv_files as csvf
 from hydrotel.sinks import matrix_files as mf
 from hydrotel.sinks.files import save_manifest, save_table
+from hydrotel.streaming import jobs as sj
+from hydrotel.streaming.versioned import file_stream
 from hydrotel.tables import read_table
 
 
@@ -433,3 +435,31 @@ def carry_over_open_days(spark: SparkSession, folder: str, split: str = "2024-03
     return final.join(after1, list(KEY), "left").select(
         *KEY, co.state_text(F.col("_c1")).alias("after_run1"), co.state_text(F.col("is_complete")).alias("after_run2"),
         F.col("n_samples").alias("n_rows"))
+
+
+# -- streams -----------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return file_stream(spark, folder, f"{name}.parquet")
+
+
+def day_status_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the samples in and returns the current per unit-day status."""
+    return sj.day_status_stream(_stream(spark, folder, "sensor_samples"), new_run_dir(spark, "day_status"))
+
+
+def daily_results_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the samples in and returns the current daily start/stop results."""
+    return sj.daily_results_stream(_stream(spark, folder, "sensor_samples"), new_run_dir(spark, "daily_results"))
+
+
+def fatigue_results_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the samples in and returns the current per unit-day threshold cycle counts."""
+    return sj.fatigue_results_stream(_stream(spark, folder, "sensor_samples"), new_run_dir(spark, "fatigue_results"))
+
+
+def archive_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the archive listing in, ingesting each new archive once; returns the day table."""
+    return sj.archive_stream_ingest(_stream(spark, folder, "upload_archives"), _recordings(spark, folder),
+                                    _samples(spark, folder), new_run_dir(spark, "archive_stream"))

@@ -5,63 +5,90 @@ carries over from one day to the next.  Samples are numbered from 0 in
 (Time, recording, seq) order before null and NaN forces are skipped, so
 cycle times come from sample positions, not clock times.
 
-The count itself is sequential, so each unit-day is one group passed to an
-Arrow-batched Python function.  Only four narrow columns travel (time,
-recording, seq, force), and a day is bounded by the sampling rate: at 10 Hz
-one recording stream is 864,000 samples, about 28 MB in the group.
+Numbering and turning points are windows over (unit, day, time block), so
+a hot unit or day spreads over many tasks.  Only the stack count itself is
+sequential: each day's reversal points, as (index, force), form one group
+for an Arrow-batched Python function.  A day is bounded by the sampling
+rate - at 10 Hz one recording stream is 864,000 samples - and the reversal
+points are a fraction of them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hydrotel.functions import signals as sig
-from hydrotel.operators.rainflow import count_cycles, turning_points
+from hydrotel.operators.ordering import BLOCK, with_time_block
+from hydrotel.operators.rainflow import count_cycles
 from hydrotel.operators.samples import KEY, ORDER, day_samples
 from hydrotel.schema import CYCLES, DELTA_K_THRESHOLDS, FS_HZ
 
-POINTS = T.StructType([
-    T.StructField("unit", T.StringType()),
-    T.StructField("day", T.DateType()),
-    T.StructField("idx", T.LongType()),
-    T.StructField("t", T.DoubleType()),
-    T.StructField("force", T.DoubleType()),
-])
-
-
 def force_series(samples: DataFrame) -> DataFrame:
     """Day samples reduced to what the count needs: key, order and force."""
     return day_samples(samples).select(*KEY, *ORDER, sig.hydraulic_force().alias("force"))
 
 
-def _ordered(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    t = pdf["Time"].to_numpy(dtype="datetime64[us]").astype(np.int64)
-    order = np.lexsort((pdf["seq"].to_numpy(), pdf["recording_id"].to_numpy(), t))
-    force = pdf["force"].to_numpy(dtype=float, na_value=np.nan)[order]
-    idx = np.arange(len(force), dtype=np.int64)
-    ok = ~np.isnan(force)
-    return idx[ok], force[ok]
+def turning_point_rows(samples: DataFrame) -> DataFrame:
+    """Reversal points of each unit-day's force: (unit, day, idx, force).
 
+    Samples are numbered from 0 in (Time, recording, seq) order; null and
+    NaN forces are then skipped.  Runs of equal values collapse to their
+    first sample; of what remains, the first point, the last point and every
+    point where the slope changes sign are kept.
 
-def _points_of_day(fs: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        idx, force = _ordered(pdf)
-        ti, tv = turning_points(idx, force)
-        return pd.DataFrame({
-            "unit": pdf["unit"].iloc[0], "day": pdf["day"].iloc[0],
-            "idx": ti, "t": ti / fs, "force": tv,
-        }, columns=POINTS.fieldNames())
-    return run
+    One exchange puts the rows of each (unit, day, time block) together;
+    windows inside the block find each row's number, the previous finite
+    value and the next new value.  A one-row-per-block summary of that same
+    pass, chained over the day's blocks, supplies block offsets and the
+    values just before and after each block, so no task holds a whole day.
+    """
+    part = [*KEY, BLOCK]
+    w = Window.partitionBy(*part).orderBy(*ORDER)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    f = F.col("_f")
+    # Every key column is stated non-null up front, as the join below would
+    # infer, so both consumers of the windowed rows share one exchange.
+    keyed = with_time_block(force_series(samples)).where(
+        F.col("unit").isNotNull() & F.col("day").isNotNull() & F.col(BLOCK).isNotNull())
+    rows = (keyed
+            .withColumn("_f", sig.finite_or_null("force"))
+            .withColumn("_rn", F.row_number().over(w))
+            .withColumn("_pf", F.last("_f", ignorenulls=True).over(before))
+            .withColumn("_new", f.isNotNull() & (F.col("_pf").isNull() | (f != F.col("_pf"))))
+            .withColumn("_k", F.sum(F.col("_new").cast("int")).over(w)))
+    blocks = rows.groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min_by("_f", F.when(f.isNotNull(), F.col("_rn"))).alias("_first"),
+        F.max_by("_f", F.when(f.isNotNull(), F.col("_rn"))).alias("_last"),
+        F.max(F.when(F.col("_new") & (F.col("_k") == 2), f)).alias("_second"))
+    wd = Window.partitionBy(*KEY).orderBy(BLOCK)
+    prev_last = F.last("_last", ignorenulls=True).over(wd.rowsBetween(Window.unboundedPreceding, -1))
+    edges = (blocks
+             .withColumn("_off", F.coalesce(F.sum("_n").over(wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+             .withColumn("_pl", prev_last)
+             .withColumn("_fc", F.when(F.col("_pl").isNull() | (F.col("_first") != F.col("_pl")), F.col("_first"))
+                         .otherwise(F.col("_second")))
+             .withColumn("_nf", F.first("_fc", ignorenulls=True).over(wd.rowsBetween(1, Window.unboundedFollowing)))
+             .select(*part, "_off", "_pl", "_nf"))
+    new = rows.where("_new").withColumn("_lead", F.lead("_f").over(w))
+    j = new.join(edges, part)
+    prev = F.coalesce("_pf", "_pl")
+    nxt = F.coalesce("_lead", "_nf")
+    collapsed = prev.isNull() | (f != prev)
+    reversal = ((f - prev) * (nxt - f)) < 0
+    keep = collapsed & (prev.isNull() | nxt.isNull() | reversal)
+    return j.where(keep).select(*KEY, (F.col("_off") + F.col("_rn") - 1).cast("long").alias("idx"), f.alias("force"))
 
 
 def _cycles_of_day(fs: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        idx, force = _ordered(pdf)
-        ti, tv = turning_points(idx, force)
+        pdf = pdf.sort_values("idx", kind="mergesort")
+        ti = pdf["idx"].to_numpy(dtype=np.int64)
+        tv = pdf["force"].to_numpy(dtype=float)
         c, a, b = count_cycles(ti, tv)
         va, vb = tv[a], tv[b]
         return pd.DataFrame({
@@ -75,12 +102,18 @@ def _cycles_of_day(fs: float):
 
 def turning_points_of(samples: DataFrame, fs: float = FS_HZ) -> DataFrame:
     """Reversal points of each unit-day's hydraulic force, with sample index and seconds."""
-    return force_series(samples).groupBy(*KEY).applyInPandas(_points_of_day(fs), POINTS)
+    t = turning_point_rows(samples)
+    return t.select(*KEY, "idx", (F.col("idx") / F.lit(fs)).alias("t"), "force")
 
 
 def rainflow_cycles(samples: DataFrame, fs: float = FS_HZ) -> DataFrame:
-    """Half and full cycles of each unit-day's hydraulic force, numbered in emission order."""
-    return force_series(samples).groupBy(*KEY).applyInPandas(_cycles_of_day(fs), CYCLES)
+    """Half and full cycles of each unit-day's hydraulic force, numbered in emission order.
+
+    The stack count is sequential, so each day's reversal points - only
+    those, as (index, force) - form one group for an Arrow-batched Python
+    function; everything before it runs in the JVM.
+    """
+    return turning_point_rows(samples).groupBy(*KEY).applyInPandas(_cycles_of_day(fs), CYCLES)
 
 
 def delta_k(cycles: DataFrame) -> F.Column:

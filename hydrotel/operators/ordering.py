@@ -14,6 +14,7 @@ regrouped by day.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,8 +44,12 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str
     each block is offset by the sizes of the blocks before it.
     """
     part = [*keys, *blocks]
-    local = df.withColumn("_local", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
-    sizes = df.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+    # Rows with a null key cannot join their offset; stating that up front,
+    # and reading each block's size off its last row number, lets the sizes
+    # come from the same exchange as the numbering.
+    keyed = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in part]))
+    local = keyed.withColumn("_local", F.row_number().over(Window.partitionBy(*part).orderBy(*order)))
+    sizes = local.groupBy(*part).agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(*keys).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (local.join(offsets, part)

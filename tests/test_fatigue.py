@@ -94,3 +94,39 @@ def test_peak_k_factor_in_range(spark):
             assert r.K is not None and 2.0 < r.K < 66.0
         else:
             assert r.K is None
+
+
+def _plateau_day(seed):
+    """One unit-day at 10 Hz whose force has long plateaus and gaps crossing the minute blocks."""
+    import datetime as dt
+    rng = np.random.default_rng(seed)
+    levels, runs = [], []
+    while sum(runs) < 4000:
+        runs.append(int(rng.choice([1, 2, 3, 599, 600, 601, 1300])))
+        levels.append(float(rng.integers(0, 5)))
+    closing = np.repeat(levels, runs)[:4000]
+    closing[rng.choice(4000, 20, replace=False)] = np.nan
+    start = dt.datetime(2024, 3, 5, 3, 0, 0)
+    rows = [("05", 1, i, start + dt.timedelta(milliseconds=100 * i), 0.0,
+             None if (i % 997 == 0) else float(closing[i])) for i in range(4000)]
+    return rows
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_cycles_across_block_boundaries_match_the_kernel(spark, seed):
+    from hydrotel.operators import fatigue as fat
+    rows = _plateau_day(seed)
+    df = spark.createDataFrame(rows, "unit string, recording_id long, seq long, recorded_at timestamp_ntz, "
+                                     "Pres_Abr_Alab double, Pres_Cerr_Alab double")
+    force = np.array([np.nan if r[5] is None else (r[5] * 1.7917176460887523 - r[4] * 1.4393018246862423) * 20.0
+                      for r in rows])
+    ok = ~np.isnan(force)
+    ti, tv = turning_points(np.arange(len(force))[ok], force[ok])
+    got_points = fat.turning_points_of(df).orderBy("idx").collect()
+    assert [r.idx for r in got_points] == ti.tolist()
+    assert [r.force for r in got_points] == tv.tolist()
+    want = cycle_table(np.arange(len(force))[ok], force[ok], 10.0)
+    got = fat.rainflow_cycles(df).orderBy("cycle_no").collect()
+    assert [r.Ciclos for r in got] == want["Ciclos"].tolist()
+    assert [r.ti for r in got] == want["ti"].tolist()
+    assert [r.ts for r in got] == want["ts"].tolist()

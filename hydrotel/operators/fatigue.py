@@ -195,3 +195,22 @@ def cycle_peak_k_factor(cycles: DataFrame) -> DataFrame:
     """Each cycle's peak force (mean plus half range) and the K factor there."""
     peak = F.col("Media") + F.col("Rango") / 2
     return cycles.select(*KEY, "cycle_no", "Rango", peak.alias("peak"), sig.k_factor(peak).alias("K"))
+
+
+def monthly_fatigue_summary(days: DataFrame, cycles: DataFrame, thresholds=DELTA_K_THRESHOLDS) -> DataFrame:
+    """Per (unit, month): days counted, summed cycle counts, largest range and cycles at each threshold.
+
+    ``days`` are the unit-days with samples; a day without cycles still
+    counts as a day.  Threshold columns count cycle rows whose range
+    reaches 14, 10.5 and 7 kN, as the daily summary does.
+    """
+    daily = threshold_cycle_counts(days, cycles).withColumn("month", F.trunc("day", "month"))
+    return daily.groupBy("unit", "month").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("n_rows").cast("long").alias("n_rows"),
+        F.sum("sum_cycles").alias("sum_cycles"),
+        F.max("max_range").alias("max_range"),
+        F.sum("n_14").cast("long").alias("n_14"),
+        F.sum("n_10_5").cast("long").alias("n_10_5"),
+        F.sum("n_7").cast("long").alias("n_7"),
+    )

@@ -463,3 +463,16 @@ def archive_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the archive listing in, ingesting each new archive once; returns the day table."""
     return sj.archive_stream_ingest(_stream(spark, folder, "upload_archives"), _recordings(spark, folder),
                                     _samples(spark, folder), new_run_dir(spark, "archive_stream"))
+
+
+# -- fleet reporting -------------------------------------------------------------------
+
+def daily_operating_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unit-day: running samples, operating hours, energy and peak power."""
+    return ops.daily_operating_hours(_samples(spark, folder))
+
+
+def monthly_fatigue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unit and month: days, rainflow cycles and cycles at each range threshold."""
+    samples = _samples(spark, folder)
+    return fat.monthly_fatigue_summary(fat.days_with_samples(samples), fat.rainflow_cycles(samples))

@@ -130,3 +130,24 @@ def test_cycles_across_block_boundaries_match_the_kernel(spark, seed):
     assert [r.Ciclos for r in got] == want["Ciclos"].tolist()
     assert [r.ti for r in got] == want["ti"].tolist()
     assert [r.ts for r in got] == want["ts"].tolist()
+
+
+def test_monthly_fatigue_summary_matches_brute_force(spark):
+    folder = data_dir("odd")
+    days = {(u, d) for (u, d) in brute.day_forces(folder)}
+    per_month = {}
+    for unit, day in days:
+        key = (unit, day.replace(day=1))
+        m = per_month.setdefault(key, [0, 0, 0.0, None, 0, 0, 0])
+        m[0] += 1
+    for unit, day, _, ciclos, rango, *_ in brute.all_cycles(folder):
+        m = per_month[(unit, day.replace(day=1))]
+        m[1] += 1
+        m[2] += ciclos
+        m[3] = rango if m[3] is None else max(m[3], rango)
+        m[4] += rango >= 14.0
+        m[5] += rango >= 10.5
+        m[6] += rango >= 7.0
+    expected = [(u, mo, *vals) for (u, mo), vals in per_month.items()]
+    cols = ["unit", "month", "days", "n_rows", "sum_cycles", "max_range", "n_14", "n_10_5", "n_7"]
+    assert_same_rows(q.monthly_fatigue_summary(spark, folder), cols, expected)

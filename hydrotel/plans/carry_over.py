@@ -63,7 +63,7 @@ def apply_run(samples: DataFrame, root: str, run: int, cutoff: str = DAY_CUTOFF)
     """
     spark = samples.sparkSession
     rows = day_samples(samples).withColumn("run", F.lit(run).cast("long"))
-    stored = save_table(rows.repartition(*KEY), f"{root}/days", (*KEY, "run"))
+    stored = save_table(rows, f"{root}/days", (*KEY, "run"))
     mine = stored.where(F.col("run") == run)
     batch = mine.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_samples"), F.max("Time").alias("last_time"))
     current = current_status(read_status(spark, f"{root}/status").where(F.col("run") != run))

@@ -118,9 +118,13 @@ def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
     With ``partition_by`` only the partitions present in ``df`` are replaced.
     """
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
+        # Rebalancing lets AQE coalesce small partitions and split skewed ones
+        # before the write, so a hot key does not leave one task writing alone.
+        w = (df.hint("rebalance", *partition_by).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
+    else:
+        w = df.write.mode("overwrite")
     w.parquet(path)
     spark: SparkSession = df.sparkSession
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)

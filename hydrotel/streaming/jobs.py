@@ -81,7 +81,7 @@ def _store_batch(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
     partitions only and a day's rows are all the batches' rows for it.
     """
     rows = day_samples(batch).withColumn(BATCH, F.lit(batch_id).cast("long"))
-    (rows.repartition(*KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", *KEY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*KEY, BATCH).parquet(path))
     return rows.select(*KEY).distinct()
 

@@ -226,3 +226,22 @@ def test_carry_over_complete_days_never_reopen(spark):
     assert rows
     assert all(not (r.after_run1 == "complete" and r.after_run2 != "complete") for r in rows)
     assert all(r.after_run2 in ("open", "complete") for r in rows)
+
+
+def test_daily_fatigue_job_equals_threshold_tables_of_pending_days(spark):
+    from hydrotel.operators import fatigue as fat
+    from hydrotel.operators.ledger import pending_reports, restrict_to_days
+    from hydrotel.operators.quality import usable_recordings
+
+    folder = data_dir("odd")
+
+    def read(name):
+        return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+    usable = read("sensor_samples").join(usable_recordings(read("recordings")).select("recording_id"),
+                                         "recording_id", "left_semi")
+    days = pending_reports(usable, read("report_files")).select("unit", "day")
+    want = fat.threshold_tables(days, fat.rainflow_cycles(restrict_to_days(usable, days)))
+    cols = ["unit", "day", "threshold", "Ciclos", "Rango", "Media", "ti", "ts", "deltaK", "is_placeholder"]
+    got = q.daily_fatigue_job(spark, folder)
+    assert_same_rows(got, cols, [tuple(r) for r in want.select(*cols).collect()])

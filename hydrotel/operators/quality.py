@@ -40,7 +40,7 @@ def recording_time_counts(samples: DataFrame) -> DataFrame:
 
 
 def validate_recordings(recordings: DataFrame, samples: DataFrame) -> DataFrame:
-    """One verdict per recording: usable, or the first reason it is not.
+    """One outcome per recording: usable, or the first reason it is not.
 
     Only the first data group counts: the samples hold it, and a second
     group never makes a file bad.

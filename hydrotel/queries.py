@@ -428,10 +428,11 @@ def carry_over_open_days(spark: SparkSession, folder: str, split: str = "2024-03
     s = _samples(spark, folder).join(owner.select("recording_id", "uploaded_at"), "recording_id", "left")
     early = F.coalesce(F.col("uploaded_at") < F.lit(split).cast("timestamp_ntz"), F.lit(False))
     root = new_run_dir(spark, "carry_over")
-    first = co.apply_run(s.where(early).drop("uploaded_at"), root, 1)
+    co.apply_run(s.where(early).drop("uploaded_at"), root, 1)
     co.apply_run(s.where(~early).drop("uploaded_at"), root, 2)
-    final = co.current_status(co.read_status(spark, f"{root}/status"))
-    after1 = first.select(*KEY, F.col("is_complete").alias("_c1"))
+    status = co.read_status(spark, f"{root}/status")
+    final = co.current_status(status)
+    after1 = status.where(F.col("run") == 1).select(*KEY, F.col("is_complete").alias("_c1"))
     return final.join(after1, list(KEY), "left").select(
         *KEY, co.state_text(F.col("_c1")).alias("after_run1"), co.state_text(F.col("is_complete")).alias("after_run2"),
         F.col("n_samples").alias("n_rows"))

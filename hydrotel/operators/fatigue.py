@@ -19,7 +19,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hydrotel.functions import signals as sig
 from hydrotel.operators.ordering import BLOCK, with_time_block

@@ -5,12 +5,11 @@ carries over from one day to the next.  Samples are numbered from 0 in
 (Time, recording, seq) order before null and NaN forces are skipped, so
 cycle times come from sample positions, not clock times.
 
-Numbering and turning points are windows over (unit, day, time block), so
-a hot unit or day spreads over many tasks.  Only the stack count itself is
-sequential: each day's reversal points, as (index, force), form one group
-for an Arrow-batched Python function.  A day is bounded by the sampling
-rate - at 10 Hz one recording stream is 864,000 samples - and the reversal
-points are a fraction of them.
+Numbering and turning points are JVM windows over each unit-day; only the
+stack count itself, which is sequential, runs in an Arrow-batched Python
+function, over the day's reversal points as (index, force).  A hot unit
+spreads over its days; a day is bounded by the sampling rate - at 10 Hz
+one recording stream is 864,000 samples.
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrotel.functions import signals as sig
-from hydrotel.operators.ordering import BLOCK, with_time_block
 from hydrotel.operators.rainflow import count_cycles
 from hydrotel.operators.samples import KEY, ORDER, day_samples
 from hydrotel.schema import CYCLES, DELTA_K_THRESHOLDS, FS_HZ
@@ -39,48 +37,22 @@ def turning_point_rows(samples: DataFrame) -> DataFrame:
     first sample; of what remains, the first point, the last point and every
     point where the slope changes sign are kept.
 
-    One exchange puts the rows of each (unit, day, time block) together;
-    windows inside the block find each row's number, the previous finite
-    value and the next new value.  A one-row-per-block summary of that same
-    pass, chained over the day's blocks, supplies block offsets and the
-    values just before and after each block, so no task holds a whole day.
+    The windows are partitioned by (unit, day): the stack count that follows
+    is sequential per day, so the day's rows share one task either way, and
+    the grouped count then needs no second exchange.  Window buffers spill
+    to disk, so a long day costs time, not memory.
     """
-    part = [*KEY, BLOCK]
-    w = Window.partitionBy(*part).orderBy(*ORDER)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    w = Window.partitionBy(*KEY).orderBy(*ORDER)
     f = F.col("_f")
-    # Every key column is stated non-null up front, as the join below would
-    # infer, so both consumers of the windowed rows share one exchange.
-    keyed = with_time_block(force_series(samples)).where(
-        F.col("unit").isNotNull() & F.col("day").isNotNull() & F.col(BLOCK).isNotNull())
-    rows = (keyed
+    rows = (force_series(samples)
             .withColumn("_f", sig.finite_or_null("force"))
             .withColumn("_rn", F.row_number().over(w))
-            .withColumn("_pf", F.last("_f", ignorenulls=True).over(before))
-            .withColumn("_new", f.isNotNull() & (F.col("_pf").isNull() | (f != F.col("_pf"))))
-            .withColumn("_k", F.sum(F.col("_new").cast("int")).over(w)))
-    blocks = rows.groupBy(*part).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min_by("_f", F.when(f.isNotNull(), F.col("_rn"))).alias("_first"),
-        F.max_by("_f", F.when(f.isNotNull(), F.col("_rn"))).alias("_last"),
-        F.max(F.when(F.col("_new") & (F.col("_k") == 2), f)).alias("_second"))
-    wd = Window.partitionBy(*KEY).orderBy(BLOCK)
-    prev_last = F.last("_last", ignorenulls=True).over(wd.rowsBetween(Window.unboundedPreceding, -1))
-    edges = (blocks
-             .withColumn("_off", F.coalesce(F.sum("_n").over(wd.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-             .withColumn("_pl", prev_last)
-             .withColumn("_fc", F.when(F.col("_pl").isNull() | (F.col("_first") != F.col("_pl")), F.col("_first"))
-                         .otherwise(F.col("_second")))
-             .withColumn("_nf", F.first("_fc", ignorenulls=True).over(wd.rowsBetween(1, Window.unboundedFollowing)))
-             .select(*part, "_off", "_pl", "_nf"))
-    new = rows.where("_new").withColumn("_lead", F.lead("_f").over(w))
-    j = new.join(edges, part)
-    prev = F.coalesce("_pf", "_pl")
-    nxt = F.coalesce("_lead", "_nf")
-    collapsed = prev.isNull() | (f != prev)
-    reversal = ((f - prev) * (nxt - f)) < 0
-    keep = collapsed & (prev.isNull() | nxt.isNull() | reversal)
-    return j.where(keep).select(*KEY, (F.col("_off") + F.col("_rn") - 1).cast("long").alias("idx"), f.alias("force"))
+            .withColumn("_pf", F.last("_f", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))))
+    collapsed = (rows.where(f.isNotNull() & (F.col("_pf").isNull() | (f != F.col("_pf"))))
+                 .withColumn("_nx", F.lead("_f").over(w)))
+    prev, nxt = F.col("_pf"), F.col("_nx")
+    keep = prev.isNull() | nxt.isNull() | (((f - prev) * (nxt - f)) < 0)
+    return collapsed.where(keep).select(*KEY, (F.col("_rn") - 1).cast("long").alias("idx"), f.alias("force"))
 
 
 def _cycles_of_day(fs: float):
@@ -110,7 +82,7 @@ def rainflow_cycles(samples: DataFrame, fs: float = FS_HZ) -> DataFrame:
 
     The stack count is sequential, so each day's reversal points - only
     those, as (index, force) - form one group for an Arrow-batched Python
-    function; everything before it runs in the JVM.
+    function; everything before it runs in the JVM, in the same partitions.
     """
     return turning_point_rows(samples).groupBy(*KEY).applyInPandas(_cycles_of_day(fs), CYCLES)
 

@@ -97,7 +97,7 @@ def test_peak_k_factor_in_range(spark):
 
 
 def _plateau_day(seed):
-    """One unit-day at 10 Hz whose force has long plateaus and gaps crossing the minute blocks."""
+    """A unit-day at 10 Hz made up for the test: long force plateaus and gaps across minute boundaries."""
     import datetime as dt
     rng = np.random.default_rng(seed)
     levels, runs = [], []

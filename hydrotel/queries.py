@@ -477,3 +477,25 @@ def monthly_fatigue_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per unit and month: days, rainflow cycles and cycles at each range threshold."""
     samples = _samples(spark, folder)
     return fat.monthly_fatigue_summary(fat.days_with_samples(samples), fat.rainflow_cycles(samples))
+
+
+# -- input reports ----------------------------------------------------------------------
+
+def unopenable_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed archives too small to hold a recording: cut short in transit, so they cannot be opened."""
+    return arc.unopenable_archives(_archives(spark, folder))
+
+
+def unmatched_picks(spark: SparkSession, folder: str) -> DataFrame:
+    """Operator picks whose trimmed name matches no listed archive."""
+    return arc.unmatched_picks(read_table(spark, folder, "archive_picks"), _archives(spark, folder))
+
+
+def rejected_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy CSV exports that give no samples, with the reason."""
+    return csvx.rejected_csv_files(_lines(spark, folder))
+
+
+def csv_missing_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical channels absent from each legacy CSV export's header."""
+    return csvx.missing_csv_channels(_lines(spark, folder))

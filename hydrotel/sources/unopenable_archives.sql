@@ -1,0 +1,3 @@
+-- Listed archives (each once) smaller than 4096 bytes: too small to hold a recording.
+SELECT DISTINCT unit, archive_id, archive_name, size_bytes, 'truncated archive' AS reason
+FROM upload_archives WHERE size_bytes < 4096

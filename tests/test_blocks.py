@@ -76,3 +76,19 @@ def test_block_positions_number_every_row_in_order(spark):
         keys = [(r.Time, r.recording_id, r.seq) for r in rs]
         assert keys == sorted(keys)
     assert sum(len(v) for v in by_day.values()) == len(rows)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_results_ignore_row_order_and_partitioning(spark, partitions):
+    from pyspark.sql import functions as F
+
+    from hydrotel.operators import fatigue as fat
+
+    rows = _rows(14)
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("Pres_Abr_Alab", F.lit(20.0)) \
+        .withColumn("Pres_Cerr_Alab", F.coalesce(F.col("Frecuencia"), F.lit(0.0)) / 100 + 20)
+    shuffled = df.orderBy(F.rand(3)).repartition(partitions)
+    for build in (ops.daily_start_stop, fat.rainflow_cycles, ops.state_transitions):
+        a = build(df)
+        b = build(shuffled)
+        assert_same_rows(b, a.columns, [tuple(r) for r in a.collect()])

@@ -377,8 +377,10 @@ def mat_scan(spark: SparkSession, folder: str) -> DataFrame:
     save_manifest(mf.export_day_matrices(rows, f"{root}/files"), f"{root}/manifest")
     back = mf.scan_day_matrices(mf.list_files(spark, f"{root}/files", "*" + MATRIX_SUFFIX))
     name = F.element_at(F.split("path", "/"), -1)
-    return back.select(clk.unit_from_file_name(name).alias("unit"), clk.day_from_file_name(name).alias("day"),
+    rows = back.select(clk.unit_from_file_name(name).alias("unit"), clk.day_from_file_name(name).alias("day"),
                        name.alias("file_name"), "row_no", "time_epoch", "data")
+    # A file whose name does not give a date belongs to no day.
+    return rows.where(F.col("day").isNotNull())
 
 
 def fatigue_report_export(spark: SparkSession, folder: str, write_reports: bool = True) -> DataFrame:

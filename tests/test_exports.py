@@ -245,3 +245,23 @@ def test_daily_fatigue_job_equals_threshold_tables_of_pending_days(spark):
     cols = ["unit", "day", "threshold", "Ciclos", "Rango", "Media", "ti", "ts", "deltaK", "is_placeholder"]
     got = q.daily_fatigue_job(spark, folder)
     assert_same_rows(got, cols, [tuple(r) for r in want.select(*cols).collect()])
+
+
+def test_unreadable_matrix_files_are_reported_and_the_rest_load(spark):
+    root = _scratch("mat-")
+    data = np.arange(6, dtype=float).reshape(3, 2)
+    _mat_by_hand(os.path.join(root, "2024.01.01-u05.mat"), np.array([1.0, 2.0, 3.0]), data)
+    with open(os.path.join(root, "notes.mat"), "w", encoding="utf-8") as fh:
+        fh.write("made up for the test: not a matrix file")
+    head = b"made up for the test".ljust(116, b" ") + b"\0" * 8 + struct.pack("<H", 0x0100) + b"IM"
+    only_time = struct.pack("<II", 14, 72) + struct.pack("<II", 6, 8) + struct.pack("<II", 6, 0) \
+        + struct.pack("<II", 5, 8) + struct.pack("<ii", 1, 1) + struct.pack("<II", 1, 10) + b"time_epoch".ljust(16, b"\0") \
+        + struct.pack("<II", 9, 8) + struct.pack("<d", 1.0)
+    with open(os.path.join(root, "2024.01.02-u05.mat"), "wb") as fh:
+        fh.write(head + only_time)
+    read = mf.read_day_matrices(mf.list_files(spark, root, "*.mat"))
+    rejects = {os.path.basename(r.source): r.reason for r in mf.matrix_rejects(read).collect()}
+    assert set(rejects) == {"notes.mat", "2024.01.02-u05.mat"}
+    assert "data" in rejects["2024.01.02-u05.mat"]
+    good = mf.scan_day_matrices(mf.list_files(spark, root, "*.mat")).collect()
+    assert sorted(r.row_no for r in good) == [1, 2, 3]

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrotel.functions.clock import reaches_cutoff
-from hydrotel.operators.samples import KEY, day_samples
+from hydrotel.operators.ordering import BLOCK, with_time_block
+from hydrotel.operators.samples import KEY, ORDER, day_samples
 from hydrotel.schema import CHANNELS, DAY_CUTOFF, TIME
 
 UNEQUAL_LENGTHS = "unequal_channel_lengths"
@@ -164,3 +165,26 @@ def run_summary(failures: DataFrame, inputs: DataFrame) -> DataFrame:
     return j.select("stage", "n_inputs",
                     F.coalesce("n_failed", F.lit(0).cast("long")).alias("n_failed"),
                     F.coalesce("failed", F.array().cast("array<string>")).alias("failed"))
+
+
+def time_gaps(samples: DataFrame, max_gap_seconds: float = 1.0) -> DataFrame:
+    """Per unit-day, each step between consecutive samples longer than ``max_gap_seconds``.
+
+    Samples are taken in (Time, recording, seq) order, so overlapping
+    recordings fill each other's gaps.  The previous time within a minute
+    block comes from a window; the first sample of a block is compared with
+    the last time of the previous block, from a one-row-per-block summary.
+    """
+    part = [*KEY, BLOCK]
+    rows = with_time_block(day_samples(samples).select(*KEY, *ORDER)).where(
+        F.col("unit").isNotNull() & F.col(BLOCK).isNotNull())
+    w = Window.partitionBy(*part).orderBy(*ORDER)
+    rows = rows.withColumn("_prev", F.lag("Time").over(w))
+    blocks = rows.groupBy(*part).agg(F.max("Time").alias("_last"))
+    wd = Window.partitionBy(*KEY).orderBy(BLOCK)
+    edges = blocks.select(*part, F.lag("_last").over(wd).alias("_prev_block"))
+    j = rows.join(edges, part)
+    prev = F.coalesce("_prev", "_prev_block")
+    step = F.timestamp_diff("MICROSECOND", prev, F.col("Time")) / F.lit(1_000_000.0)
+    return (j.withColumn("seconds", step).where(F.col("seconds") > F.lit(max_gap_seconds))
+            .select(*KEY, prev.alias("gap_start"), F.col("Time").alias("gap_end"), "seconds"))

@@ -501,3 +501,8 @@ def rejected_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 def csv_missing_channels(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical channels absent from each legacy CSV export's header."""
     return csvx.missing_csv_channels(_lines(spark, folder))
+
+
+def time_gaps(spark: SparkSession, folder: str, max_gap_seconds: float = 1.0) -> DataFrame:
+    """Per unit-day, each step longer than ``max_gap_seconds`` between consecutive samples."""
+    return quality.time_gaps(_samples(spark, folder), max_gap_seconds)

@@ -92,3 +92,23 @@ def test_results_ignore_row_order_and_partitioning(spark, partitions):
         a = build(df)
         b = build(shuffled)
         assert_same_rows(b, a.columns, [tuple(r) for r in a.collect()])
+
+
+def test_one_hot_day_spreads_over_many_tasks(spark):
+    """A single unit-day of overlapping recordings, made up for the test, is numbered by many tasks."""
+    from pyspark.sql import functions as F
+
+    rows = [("05", rec, i, dt.datetime(2024, 3, 5, 4, 0) + dt.timedelta(milliseconds=100 * i), 50.0)
+            for rec in range(1, 6) for i in range(0, 36000, 3)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        numbered = numbered_samples(df).select("pos", F.spark_partition_id().alias("task"))
+        tasks = {r.task for r in numbered.select("task").distinct().collect()}
+        counts = ops.daily_start_stop(df).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(tasks) > 1
+    assert len(counts) == 1 and counts[0].n_rows == len(rows)

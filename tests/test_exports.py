@@ -265,3 +265,57 @@ def test_unreadable_matrix_files_are_reported_and_the_rest_load(spark):
     assert "data" in rejects["2024.01.02-u05.mat"]
     good = mf.scan_day_matrices(mf.list_files(spark, root, "*.mat")).collect()
     assert sorted(r.row_no for r in good) == [1, 2, 3]
+
+
+def test_recording_csv_files_hold_each_sample_by_channel_name(spark):
+    folder = data_dir("sf0.001")
+
+    def read(name):
+        return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+    root = _scratch("rec-")
+    lines = csv_files.recording_csv_lines(read("recordings"), read("sensor_samples"))
+    manifest = save_manifest(csv_files.export_recording_csv(lines, root), root + "/_manifest").collect()
+    samples = {(r.recording_id, r.seq): r for r in read("sensor_samples").collect()}
+    checked = 0
+    for m in manifest:
+        rid = int(os.path.basename(m.path).split("_", 1)[0])
+        with open(os.path.join(root, m.path), encoding="utf-8") as fh:
+            text = fh.read().splitlines()
+        header = text[0].split(";")
+        assert header[0] == "Time"
+        for k, line in enumerate(text[1:]):
+            fields = line.split(";")
+            sample = samples[(rid, k)]
+            extra = {e["name"]: e["value"] for e in (sample.extra or [])}
+            for name, field in zip(header[1:], fields[1:]):
+                want = sample[name] if name in sample.asDict() else extra.get(name)
+                got = None if field == "" else float(field)
+                if want is None or (isinstance(want, float) and math.isnan(want)):
+                    assert got is None or math.isnan(got)
+                else:
+                    assert got == want
+            checked += 1
+    assert checked > 0
+
+
+def test_workbooks_on_disk_hold_the_reported_rows(spark):
+    from hydrotel.plans import fatigue_job as fj
+
+    folder = data_dir("sf0.001")
+    samples = spark.read.parquet(os.path.join(folder, "sensor_samples.parquet"))
+    reports = spark.read.parquet(os.path.join(folder, "report_files.parquet"))
+    root = _scratch("books-")
+    run = fj.fatigue_job(samples, reports, root)
+    sheets = run.sheets.collect()
+    assert sheets
+    for r in sheets:
+        path = os.path.join(run.reports_root, f"u{r.unit}", r.report_name)
+        with zipfile.ZipFile(path) as z:
+            book = ET.fromstring(z.read("xl/workbook.xml"))
+            names = [s.get("name") for s in book.iter(SHEET + "sheet")]
+            k = names.index(r.sheet) + 1
+            sheet = ET.fromstring(z.read(f"xl/worksheets/sheet{k}.xml"))
+            assert len(list(sheet.iter(SHEET + "row"))) - 1 == r.n_rows
+    again = fj.fatigue_job(samples, reports, root)
+    assert again.days.count() == 0

@@ -17,7 +17,12 @@ def with_plant_time(samples: DataFrame, shift_hours: int = CLOCK_SHIFT_HOURS) ->
     """Add ``Time`` (recorder time minus the clock shift) and its calendar ``day``.
 
     Rows without a recorder time get a null ``Time`` and a null ``day``.
+    Rows of the stored day table already carry both, with ``day`` as a
+    partition column; they are kept as stored, so that filters and joins on
+    ``day`` prune partitions instead of scanning the whole table.
     """
+    if "Time" in samples.columns and "day" in samples.columns:
+        return samples
     return (samples
             .withColumn("Time", shift_clock("recorded_at", shift_hours))
             .withColumn("day", F.to_date("Time")))
@@ -38,3 +43,14 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
 
 def channel_columns() -> list[str]:
     return list(CHANNELS)
+
+
+# Earlier than any recorded day.  A key set filtered on it is unchanged, but
+# Spark then treats the set as selective and prunes the partitions of a day
+# table joined to it at run time (dynamic partition pruning).
+EARLIEST_DAY = "0001-01-01"
+
+
+def pruning_keys(days: DataFrame) -> DataFrame:
+    """The (unit, day) keys of ``days``, marked so that joins to a day table prune its partitions."""
+    return days.select(*KEY).where(F.col("day") >= F.lit(EARLIEST_DAY).cast("date"))

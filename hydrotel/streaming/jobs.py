@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from hydrotel.functions.clock import matrix_file_name, reaches_cutoff
 from hydrotel.operators import fatigue as fat
 from hydrotel.operators.operations import daily_start_stop
-from hydrotel.operators.samples import KEY, day_samples
+from hydrotel.operators.samples import KEY, day_samples, pruning_keys
 from hydrotel.plans.ingest import DAY_SAMPLE_COLUMNS, ingest, read_day_samples
 from hydrotel.schema import DAY_CUTOFF, DELTA_K_THRESHOLDS
 from hydrotel.session import ensure_checkpoint_dir
@@ -91,7 +91,7 @@ def _stored_rows_of(spark: SparkSession, path: str, schema: T.StructType, touche
     full = T.StructType([*schema.fields, T.StructField("Time", T.TimestampNTZType()),
                          T.StructField("day", T.DateType()), T.StructField(BATCH, T.LongType())])
     stored = spark.read.schema(full).parquet(path)
-    return stored.join(touched, list(KEY), "left_semi")
+    return stored.join(pruning_keys(touched), list(KEY), "left_semi")
 
 
 def daily_results_stream(samples: DataFrame, root: str, signal: str = "Frecuencia") -> DataFrame:

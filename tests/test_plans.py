@@ -33,3 +33,25 @@ def test_plan_keeps_work_partitioned(spark, query):
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     found = [op for op in FORBIDDEN if op in plan]
     assert not found, found
+
+
+def test_pending_days_prune_the_stored_day_table(spark):
+    """Jobs on the stored day table read only the partitions of the days they handle."""
+    import os
+    import tempfile
+
+    from hydrotel.operators.ledger import pending_reports, restrict_to_days
+    from hydrotel.plans import ingest as ingest_plan
+    from hydrotel.sinks.files import save_table
+
+    folder = data_dir("sf0.001")
+
+    def read(name):
+        return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+    root = tempfile.mkdtemp(prefix="pruning-", dir="/tmp")
+    result = ingest_plan.ingest(read("recordings"), read("upload_archives"), read("sensor_samples"), root)
+    stored = ingest_plan.read_day_samples(spark, result.samples_path)
+    days = save_table(pending_reports(stored, read("report_files")).select("unit", "day"), root + "/days")
+    plan = restrict_to_days(stored, days)._jdf.queryExecution().executedPlan().toString()
+    assert "dynamicpruning" in plan

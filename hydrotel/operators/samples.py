@@ -31,8 +31,12 @@ def with_plant_time(samples: DataFrame, shift_hours: int = CLOCK_SHIFT_HOURS) ->
 def day_samples(samples: DataFrame, shift_hours: int = CLOCK_SHIFT_HOURS) -> DataFrame:
     """Samples that belong to a day: shifted, keyed by (unit, day), untimed rows dropped.
 
-    Repeated rows are kept: every copy is a sample of its day.
+    Repeated rows are kept: every copy is a sample of its day.  Stored day
+    tables hold timed rows only and are returned as they are, so a query on
+    their (unit, day) partition columns reads no data column.
     """
+    if "Time" in samples.columns and "day" in samples.columns:
+        return samples
     return with_plant_time(samples, shift_hours).where(F.col("Time").isNotNull())
 
 

@@ -57,7 +57,7 @@ def not_a_knot_spline(x: tuple[float, ...], y: tuple[float, ...]) -> list[tuple[
 
     Returns one ``(x_lo, x_hi, a, b, c, d)`` per interval, with
     ``S(t) = a + b*(t - x_lo) + c*(t - x_lo)^2 + d*(t - x_lo)^3``.
-    Solved once on the driver from the knots; the expression evaluating it
+    Solved once in the Spark driver process from the knots; the expression evaluating it
     runs inside the JVM.
     """
     xs = np.asarray(x, dtype=float)

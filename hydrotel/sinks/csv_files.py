@@ -68,25 +68,24 @@ def recording_csv_lines(recordings: DataFrame, samples: DataFrame) -> DataFrame:
     ``extra`` by name.  Copies of a sample are one row of the file.
     """
     ok = validate_recordings(recordings, samples).where("ok").select("recording_id")
-    recs = (recordings.join(ok, "recording_id", "left_semi")
-            .select("recording_id", "unit", "member_path", "time_channel", "channel_names"))
     cols = F.filter("channel_names", lambda c: ~c.eqNullSafe(F.col("time_channel")))
+    recs = (recordings.join(ok, "recording_id", "left_semi")
+            .select("recording_id", "unit", recording_csv_path().alias("path"), cols.alias("_cols")))
     rows = with_plant_time(distinct_samples(samples).join(ok, "recording_id", "left_semi"))
     values = F.map_from_arrays(F.array(*[F.lit(c) for c in CHANNELS]), F.array(*[F.col(c) for c in CHANNELS]))
-    j = rows.join(recs.select("recording_id", cols.alias("_cols")), "recording_id")
+    j = rows.drop("unit").join(recs, "recording_id")
 
     def cell(name: Column) -> Column:
         undeclared = F.get(F.filter("extra", lambda e: e["name"] == name), 0)["value"]
         return number_text(F.coalesce(F.try_element_at(F.col("_m"), name), undeclared))
 
-    body = j.select("recording_id", "seq", "_cols", "extra", values.alias("_m"), TIME)
-    body = body.select("recording_id", (F.col("seq") + 1).alias("line_no"),
+    body = j.select("recording_id", "unit", "path", "seq", "_cols", "extra", values.alias("_m"), TIME)
+    body = body.select("recording_id", "unit", "path", (F.col("seq") + 1).alias("line_no"),
                        F.concat_ws(SEPARATOR, F.coalesce(F.date_format(TIME, TIME_FORMAT), F.lit("")),
                                    F.array_join(F.transform("_cols", cell), SEPARATOR, "")).alias("line"))
-    head = recs.select("recording_id", F.lit(0).cast("long").alias("line_no"),
-                       F.concat_ws(SEPARATOR, F.lit(TIME), F.array_join(cols, SEPARATOR)).alias("line"))
-    names = recs.select("recording_id", "unit", recording_csv_path().alias("path"))
-    return body.unionByName(head).join(names, "recording_id").select("recording_id", "unit", "path", "line_no", "line")
+    head = recs.select("recording_id", "unit", "path", F.lit(0).cast("long").alias("line_no"),
+                       F.concat_ws(SEPARATOR, F.lit(TIME), F.array_join("_cols", SEPARATOR)).alias("line"))
+    return body.unionByName(head)
 
 
 def recording_csv_path() -> Column:

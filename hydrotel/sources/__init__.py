@@ -1 +1 @@
-"""Inputs: archive listings, archive members and legacy CSV exports."""
+"""Inputs: archive listings, ZIP archives and their members, and legacy CSV exports."""

@@ -151,3 +151,22 @@ def test_monthly_fatigue_summary_matches_brute_force(spark):
     expected = [(u, mo, *vals) for (u, mo), vals in per_month.items()]
     cols = ["unit", "month", "days", "n_rows", "sum_cycles", "max_range", "n_14", "n_10_5", "n_7"]
     assert_same_rows(q.monthly_fatigue_summary(spark, folder), cols, expected)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.one_of(st.integers(-3, 3).map(float), st.just(float("nan")), st.none()), min_size=1, max_size=40))
+def test_jvm_turning_points_match_the_kernel(spark, values):
+    import datetime as dt
+
+    from hydrotel.operators import fatigue as fat
+
+    start = dt.datetime(2024, 3, 5, 3, 0)
+    rows = [("05", 1, i, start + dt.timedelta(seconds=7 * i), 0.0, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "unit string, recording_id long, seq long, recorded_at timestamp_ntz, "
+                                     "Pres_Abr_Alab double, Pres_Cerr_Alab double")
+    force = np.array([np.nan if v is None else v * 1.7917176460887523 * 20.0 for v in values])
+    ok = ~np.isnan(force)
+    ti, tv = turning_points(np.arange(len(force))[ok], force[ok])
+    got = fat.turning_points_of(df).orderBy("idx").collect()
+    assert [r.idx for r in got] == ti.tolist()
+    assert [r.force for r in got] == tv.tolist()

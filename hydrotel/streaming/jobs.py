@@ -94,21 +94,37 @@ def _stored_rows_of(spark: SparkSession, path: str, schema: T.StructType, touche
     return stored.join(pruning_keys(touched), list(KEY), "left_semi")
 
 
+def refresh_daily_results(batch: DataFrame, batch_id: int, root: str, schema: T.StructType,
+                          signal: str = "Frecuencia") -> None:
+    """One micro-batch of :func:`daily_results_stream`: store its rows, recount the days it touched.
+
+    Running it again with the same ``batch_id`` rewrites the same partitions,
+    so a replayed batch leaves the tables as one run does.
+    """
+    spark = batch.sparkSession
+    store, results = f"{root}/samples", f"{root}/results"
+    touched = _store_batch(batch, store, batch_id).checkpoint()
+    d = daily_start_stop(_stored_rows_of(spark, store, schema, touched).drop(BATCH), signal)
+    write_version(d.select(*KEY, "starts", "stops", "total", "first_state", "last_state",
+                           matrix_file_name("day", "unit").alias("file_name")), results, batch_id)
+
+
+def daily_results(spark: SparkSession, root: str) -> DataFrame:
+    """The current daily results kept under ``root``."""
+    return latest(read_versions(spark, f"{root}/results", DAILY_RESULTS), KEY)
+
+
 def daily_results_stream(samples: DataFrame, root: str, signal: str = "Frecuencia") -> DataFrame:
     """Daily start/stop results, recomputed over all of a day's rows whenever new rows reach it."""
     spark = samples.sparkSession
-    store, results = f"{root}/samples", f"{root}/results"
     schema = samples.schema
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = _store_batch(batch, store, batch_id).checkpoint()
-        d = daily_start_stop(_stored_rows_of(spark, store, schema, touched).drop(BATCH), signal)
-        write_version(d.select(*KEY, "starts", "stops", "total", "first_state", "last_state",
-                               matrix_file_name("day", "unit").alias("file_name")), results, batch_id)
+        refresh_daily_results(batch, batch_id, root, schema, signal)
 
     ensure_checkpoint_dir(spark)
     run_until_caught_up(samples, f"{root}/_checkpoint", refresh)
-    return latest(read_versions(spark, results, DAILY_RESULTS), KEY)
+    return daily_results(spark, root)
 
 
 def fatigue_results_stream(samples: DataFrame, root: str, thresholds=DELTA_K_THRESHOLDS) -> DataFrame:

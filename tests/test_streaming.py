@@ -117,3 +117,23 @@ def test_archive_stream_ingest_equals_batch(spark):
     assert_same_rows(got, cols, _rows(want, cols))
     assert got.count() == want.count()
     assert want.where(F.col("unit").isNull()).count() == 0
+
+
+def test_a_replayed_batch_leaves_the_same_tables(spark):
+    ensure_checkpoint_dir(spark)
+    samples = _all_samples(spark)
+    first_half = F.coalesce(F.col("recorded_at") < F.lit("2024-03-15").cast("timestamp_ntz"), F.lit(False))
+    early = samples.where(first_half)
+    late = samples.where(~first_half)
+    root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    jobs.refresh_daily_results(early, 0, root, samples.schema)
+    jobs.refresh_daily_results(late, 1, root, samples.schema)
+    once = _rows(jobs.daily_results(spark, root), ["unit", "day", "starts", "stops", "first_state", "last_state"])
+    jobs.refresh_daily_results(late, 1, root, samples.schema)
+    jobs.refresh_daily_results(early, 0, root, samples.schema)
+    jobs.refresh_daily_results(late, 1, root, samples.schema)
+    again = jobs.daily_results(spark, root)
+    cols = ["unit", "day", "starts", "stops", "first_state", "last_state"]
+    assert_same_rows(again.select(*cols), cols, once)
+    want = ops.daily_start_stop(samples)
+    assert_same_rows(again.select(*cols), cols, _rows(want, cols))

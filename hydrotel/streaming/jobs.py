@@ -156,6 +156,27 @@ def fatigue_results_stream(samples: DataFrame, root: str, thresholds=DELTA_K_THR
 TAKEN = T.StructType([T.StructField("archive_id", T.LongType())])
 
 
+def ingest_new_archives(batch: DataFrame, batch_id: int, recordings: DataFrame, samples: DataFrame,
+                        root: str) -> None:
+    """One micro-batch of :func:`archive_stream_ingest`: ingest the archives not taken by earlier batches.
+
+    Archives taken by this same batch id do not count as earlier, so a
+    replayed batch re-ingests the same archives into the same partitions.
+    """
+    spark = samples.sparkSession
+    taken_path = f"{root}/taken"
+    earlier = read_versions(spark, taken_path, TAKEN).where(F.col(BATCH) != batch_id).select("archive_id")
+    new = listed_archives(batch).join(earlier, "archive_id", "left_anti").checkpoint()
+    ingest(recordings, new, samples, f"{root}/days", new.select("archive_id"))
+    write_version(new.select("archive_id"), taken_path, batch_id)
+
+
+def stream_day_table(spark: SparkSession, root: str) -> DataFrame:
+    """The day table an archive stream has built under ``root``."""
+    days = read_day_samples(spark, f"{root}/days/samples")
+    return days.select(*[c for c in DAY_SAMPLE_COLUMNS if c != "extra"])
+
+
 def archive_stream_ingest(archives: DataFrame, recordings: DataFrame, samples: DataFrame, root: str) -> DataFrame:
     """Ingest each newly listed archive once, as listings arrive; returns the day table.
 
@@ -165,16 +186,10 @@ def archive_stream_ingest(archives: DataFrame, recordings: DataFrame, samples: D
     replayed batch re-ingests the same archives into the same partitions.
     """
     spark = samples.sparkSession
-    taken_path, day_root = f"{root}/taken", f"{root}/days"
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_versions(spark, taken_path, TAKEN).where(F.col(BATCH) != batch_id).select("archive_id")
-        new = listed_archives(batch).join(earlier, "archive_id", "left_anti").checkpoint()
-        ingest(recordings, new, samples, day_root, new.select("archive_id"))
-        write_version(new.select("archive_id"), taken_path, batch_id)
+        ingest_new_archives(batch, batch_id, recordings, samples, root)
 
     ensure_checkpoint_dir(spark)
     run_until_caught_up(archives, f"{root}/_checkpoint", take)
-    days = read_day_samples(spark, f"{day_root}/samples")
-    return days.select(*[c for c in DAY_SAMPLE_COLUMNS if c != "extra"])
-
+    return stream_day_table(spark, root)

@@ -137,3 +137,21 @@ def test_a_replayed_batch_leaves_the_same_tables(spark):
     assert_same_rows(again.select(*cols), cols, once)
     want = ops.daily_start_stop(samples)
     assert_same_rows(again.select(*cols), cols, _rows(want, cols))
+
+
+def test_a_replayed_listing_batch_ingests_nothing_twice(spark):
+    ensure_checkpoint_dir(spark)
+    folder = data_dir("sf0.01")
+
+    def read(name):
+        return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+
+    listing, recordings, samples = read("upload_archives"), read("recordings"), read("sensor_samples")
+    early = listing.where(F.col("uploaded_at") < F.lit("2024-03-15").cast("timestamp_ntz"))
+    late = listing.where(F.col("uploaded_at") >= F.lit("2024-03-15").cast("timestamp_ntz"))
+    root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    for batch, batch_id in ((early, 0), (late, 1), (late, 1), (early, 0), (late, 1)):
+        jobs.ingest_new_archives(batch, batch_id, recordings, samples, root)
+    got = jobs.stream_day_table(spark, root)
+    want = ingest_plan.ingestible_samples(recordings, listing, samples)
+    assert_same_rows(got, got.columns, _rows(want, got.columns))

@@ -127,28 +127,41 @@ def daily_results_stream(samples: DataFrame, root: str, signal: str = "Frecuenci
     return daily_results(spark, root)
 
 
-def fatigue_results_stream(samples: DataFrame, root: str, thresholds=DELTA_K_THRESHOLDS) -> DataFrame:
-    """Per unit-day and threshold cycle counts, recounted for every day that receives rows.
+def refresh_fatigue_results(batch: DataFrame, batch_id: int, root: str, schema: T.StructType,
+                            thresholds=DELTA_K_THRESHOLDS) -> None:
+    """One micro-batch of :func:`fatigue_results_stream`: store its rows, recount the days it touched.
 
     The touched days' cycles are counted again over all their stored rows
-    and stored as a new version of those days' cycle and threshold tables.
+    and stored as a new version of those days' cycle and threshold tables;
+    running it again with the same ``batch_id`` rewrites the same version.
     """
-    spark = samples.sparkSession
+    spark = batch.sparkSession
     store, cycles_path, counts_path = f"{root}/samples", f"{root}/cycles", f"{root}/thresholds"
+    touched = _store_batch(batch, store, batch_id).checkpoint()
+    rows = _stored_rows_of(spark, store, schema, touched).drop(BATCH, "Time", "day")
+    cycles = fat.rainflow_cycles(rows)
+    write_version(cycles, cycles_path, batch_id)
+    stored = read_versions(spark, cycles_path, cycles.schema).where(F.col(BATCH) == batch_id).drop(BATCH)
+    counts = fat.threshold_counts(touched, stored, thresholds, measure="Rango")
+    write_version(counts.select(*THRESHOLD_COUNTS.fieldNames()), counts_path, batch_id)
+
+
+def fatigue_results(spark: SparkSession, root: str) -> DataFrame:
+    """The current per unit-day threshold counts kept under ``root``."""
+    return latest(read_versions(spark, f"{root}/thresholds", THRESHOLD_COUNTS), [*KEY, "threshold"])
+
+
+def fatigue_results_stream(samples: DataFrame, root: str, thresholds=DELTA_K_THRESHOLDS) -> DataFrame:
+    """Per unit-day and threshold cycle counts, recounted for every day that receives rows."""
+    spark = samples.sparkSession
     schema = samples.schema
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        touched = _store_batch(batch, store, batch_id).checkpoint()
-        rows = _stored_rows_of(spark, store, schema, touched).drop(BATCH, "Time", "day")
-        cycles = fat.rainflow_cycles(rows)
-        write_version(cycles, cycles_path, batch_id)
-        stored = read_versions(spark, cycles_path, cycles.schema).where(F.col(BATCH) == batch_id).drop(BATCH)
-        counts = fat.threshold_counts(touched, stored, thresholds, measure="Rango")
-        write_version(counts.select(*THRESHOLD_COUNTS.fieldNames()), counts_path, batch_id)
+        refresh_fatigue_results(batch, batch_id, root, schema, thresholds)
 
     ensure_checkpoint_dir(spark)
     run_until_caught_up(samples, f"{root}/_checkpoint", refresh)
-    return latest(read_versions(spark, counts_path, THRESHOLD_COUNTS), [*KEY, "threshold"])
+    return fatigue_results(spark, root)
 
 
 # -- archive ingest ------------------------------------------------------------------

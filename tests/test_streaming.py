@@ -155,3 +155,17 @@ def test_a_replayed_listing_batch_ingests_nothing_twice(spark):
     got = jobs.stream_day_table(spark, root)
     want = ingest_plan.ingestible_samples(recordings, listing, samples)
     assert_same_rows(got, got.columns, _rows(want, got.columns))
+
+
+def test_a_replayed_batch_leaves_the_same_fatigue_counts(spark):
+    ensure_checkpoint_dir(spark)
+    samples = _all_samples(spark)
+    first_half = F.coalesce(F.col("recorded_at") < F.lit("2024-03-15").cast("timestamp_ntz"), F.lit(False))
+    root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
+    for batch, batch_id in ((samples.where(first_half), 0), (samples.where(~first_half), 1),
+                            (samples.where(~first_half), 1)):
+        jobs.refresh_fatigue_results(batch, batch_id, root, samples.schema)
+    got = jobs.fatigue_results(spark, root)
+    want = fat.threshold_counts(fat.days_with_samples(samples), fat.rainflow_cycles(samples), measure="Rango")
+    cols = ["unit", "day", "threshold", "n_cycles", "is_placeholder"]
+    assert_same_rows(got.select(*cols), cols, _rows(want, cols))

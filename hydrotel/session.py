@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -40,19 +41,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Every job that writes intermediate or result tables without an explicit
     target writes below this folder, so that lost executors can be replaced
-    and reruns find what earlier runs wrote.  It must be shared storage on a
-    cluster; the library never picks a machine-local folder on its own.
+    and reruns find what earlier runs wrote.  On a cluster it must be shared
+    storage, named when the session starts or by ``SparkContext.setCheckpointDir``.
+    A single-machine session without it gets a temporary folder, which all of
+    its tasks see.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.startswith("local"):
-        # A single-machine session has no shared storage to name; its own
-        # temporary folder is visible to all of its tasks.
-        root = tempfile.mkdtemp(prefix="hydrotel-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="hydrotel-"))
+    return context.getCheckpointDir()
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

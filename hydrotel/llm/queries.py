@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import byte_bpe, decontamination, language_id, licenses, line_dedup, quality, secrets
+from . import byte_bpe, decontamination, language_id, licenses, line_dedup, near_duplicates as near_dup, quality, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,6 +33,11 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that are linked by near-equal texts."""
+    return near_dup.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Credentials in every document, by kind, with digests of their spans."""
     found = secrets.scan_secrets(_table(spark, folder, "documents"))

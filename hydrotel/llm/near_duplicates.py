@@ -115,7 +115,7 @@ def _similar(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([linked(a, b) for a, b in zip(left.to_pylist(), right.to_pylist())], pa.bool_())
 
 
-def _looked_up(rows: DataFrame) -> DataFrame:
+def looked_up(rows: DataFrame) -> DataFrame:
     """Marks checkpointed rows for a broadcast if there are few enough of them."""
     return F.broadcast(rows) if rows.count() <= MOST_BROADCAST_ROWS else rows
 
@@ -127,7 +127,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     passed = (pairs.join(side("a"), "a").join(side("b"), "b")
               .where(_shares_enough(F.size(F.array_intersect("a_other", "b_other")) + 1, "n", "m"))
               .select("a", "b", "a_place", "b_place").checkpoint())
-    wanted = _looked_up(passed.select("a", "a_place").union(passed.select("b", "b_place")).toDF("node", "place")
+    wanted = looked_up(passed.select("a", "a_place").union(passed.select("b", "b_place")).toDF("node", "place")
                         .select("node", "place.doc_id", "place.hash").distinct().checkpoint())
     whole = text_function(pa.binary(), lambda: lambda texts: pa.array([own.tobytes() for own in shingle_sets(texts)], pa.binary()))
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"), "text")
@@ -160,16 +160,8 @@ def _between_components(shared: DataFrame, components: DataFrame) -> DataFrame:
             .where(_shares_enough(F.col("shared"), "n", "m")).select("a", "n", "b", "m"))
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row.
-
-    A document's set holds its distinct five-word shingles, words being lower-cased
-    (A-Z) runs of anything but ASCII white space; a text of one to four words is one
-    shingle.  component_id is the smallest doc_id that can be reached over links,
-    the row's own included; rows without an id are reached but never the smallest.
-    A text without words, or null, has the size 0 and links with nothing.  Shingles
-    and sets are compared by 64-bit hashes.  Other columns are neither read nor returned.
-    """
+def _components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """doc_id, text hash, set size and component of every row with words; doc_id and hash of the others."""
     ensure_checkpoint_dir(docs.sparkSession)
     text, place = F.col("text"), [F.col("doc_id"), F.xxhash64("text").alias("hash")]
     signs = docs.select(*place, text_function(_SIGNS, lambda: _signs)(text).alias("s")).select("doc_id", "hash", "s.*").checkpoint()
@@ -188,7 +180,42 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     links = links.union(_linked(_between_components(shared, connected_components(links)), nodes, docs))
     components = connected_components(links)
 
-    placed = filled.join(components, "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("component"))
+    placed = filled.join(components, "node", "left").select("doc_id", "hash", "n", F.coalesce("component", "node").alias("component"))
+    return placed, signs.where("n = 0").select("doc_id", "hash")
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row.
+
+    A document's set holds its distinct five-word shingles, words being lower-cased
+    (A-Z) runs of anything but ASCII white space; a text of one to four words is one
+    shingle.  component_id is the smallest doc_id that can be reached over links,
+    the row's own included; rows without an id are reached but never the smallest.
+    A text without words, or null, has the size 0 and links with nothing.  Shingles
+    and sets are compared by 64-bit hashes.  Other columns are neither read nor returned.
+    """
+    placed, empty = _components(docs)
     least = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    empty = signs.where("n = 0").select("doc_id", F.lit(0).cast("bigint").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return placed.join(least, "component").select("doc_id", F.col("n").cast("bigint").alias("n_shingles"), "component_id").union(empty)
+    alone = empty.select("doc_id", F.lit(0).cast("bigint").alias("n_shingles"), F.col("doc_id").alias("component_id"))
+    return placed.join(least, "component").select("doc_id", F.col("n").cast("bigint").alias("n_shingles"), "component_id").union(alone)
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents, with all their columns, but only one of each group of `near_duplicate_classes`.
+
+    The one with the smallest doc_id stays; of rows with equal id and text one stays.
+    Texts without words belong to no group and all stay.
+    """
+    placed, _ = _components(docs)
+    place = F.struct("doc_id", "hash")
+    first = placed.groupBy("component").agg(F.min_by(place, F.struct(F.col("doc_id").isNull(), place)).alias("first"))
+    others = placed.join(first, "component").where(~place.eqNullSafe(F.col("first"))).select("doc_id", "hash").distinct()
+    repeated = placed.groupBy("doc_id", "hash").count().where("count > 1").select("doc_id", "hash")
+
+    def where_in(rows: DataFrame, places: DataFrame, how: str) -> DataFrame:
+        named = places.toDF("_place_doc", "_place_hash")
+        return rows.join(named, F.expr("doc_id <=> _place_doc and xxhash64(text) = _place_hash"), how)
+
+    left = where_in(docs, looked_up(others.checkpoint()), "left_anti")
+    repeated = looked_up(repeated.checkpoint())
+    return where_in(left, repeated, "left_anti").union(where_in(left, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

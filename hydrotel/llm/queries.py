@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import byte_bpe, decontamination, language_id, licenses, line_dedup, near_duplicates as near_dup, quality, secrets
+from . import byte_bpe, decontamination, language_id, licenses, line_dedup, near_duplicates as near_dup, quality, repeated_passages as passages, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -21,6 +21,11 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat passages of at least 50 words of another document."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of the labelled ones.
 

@@ -24,33 +24,35 @@ from hydrotel.session import ensure_checkpoint_dir
 
 from .components import connected_components
 from .shingles import shingle_hashes
-from .words import mix, text_function
+from .words import mix, sum_ranges, text_function
 
 #: Documents link when 100 * shared shingles >= PERCENT * all their shingles.
 PERCENT = 80
 #: Common shingles are remembered by so many bits of their hash, and at most so many of these values.
 COMMON_BITS, MOST_COMMON = 24, 1 << 20
-#: Found more than once in slices of the corpus that hold so many documents together, a shingle is common.
-COMMON_DOCS = 24
+#: A shingle is common if slices of the corpus hold it again at least so many times.
+COMMON_REPEATS = 2
 
+#: Nodes are linked to hubs until a turn adds no more than this share of links.
+FEW_LINKS = 0.1
 #: A lookup of at most so many rows is sent to every task; a larger one is joined by a shuffle.
 MOST_BROADCAST_ROWS = 500_000
 
-_SIGNS = pa.struct([("node", pa.int64()), ("n", pa.int32()), ("common", pa.list_(pa.int64()))])
-_PREFIXES = pa.struct([("node", pa.int64()), ("prefix", pa.list_(pa.int64())), ("other", pa.list_(pa.int32()))])
+_SLOTS = pa.list_(pa.int64())
+_SETS = pa.struct([("node", pa.int64()), ("n", pa.int32()), ("prefix", pa.list_(pa.int64())), ("other", pa.list_(pa.int32()))])
 _SECOND_ORDER = np.uint64(0xC2B2AE3D27D4EB4F)
 _NONE = np.zeros(0, np.uint64)
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(hashes)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
+
+
 def shingle_sets(texts: list[bytes | None]) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     _, hashes, begin, end = shingle_hashes(texts)
-    return [np.unique(hashes[a:b]) for a, b in zip(begin, end)]
-
-
-def _node(own: np.ndarray) -> int:
-    """A hash of the whole set, equal for equal sets only."""
-    return int(mix(mix(own).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
+    return [_distinct(hashes[a:b]) for a, b in zip(begin.tolist(), end.tolist())]
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
@@ -62,36 +64,41 @@ def _lists(parts: list[np.ndarray], kind: str) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([_NONE, *parts]).astype(kind.replace("i", "u")).view(kind)))
 
 
-def _signs(texts: list[bytes | None]) -> pa.Array:
-    """Each text's node and size; with the first text, the slots of shingles that several texts here have."""
-    sets = shingle_sets(texts)
-    every = np.sort(np.concatenate([_NONE, *sets]))
-    shared = _slot(every[1:][every[1:] == every[:-1]])
-    return pa.StructArray.from_arrays(
-        [pa.array([_node(own) for own in sets], pa.int64()), pa.array([len(own) for own in sets], pa.int32()),
-         _lists([shared] + [_NONE] * (len(sets) - 1), "i8")], fields=list(_SIGNS))
+def _repeated_slots(texts: list[bytes | None]) -> pa.Array:
+    """The slots of shingles that these texts hold more than once, all with the first text."""
+    _, hashes, begin, end = shingle_hashes(texts)
+    inside = np.zeros(len(hashes) + 1, np.int8)
+    np.add.at(inside, begin, 1)
+    np.add.at(inside, end, -1)
+    every = np.sort(hashes[np.cumsum(inside[:-1]) > 0])
+    return _lists([_slot(every[1:][every[1:] == every[:-1]])] + [_NONE] * (len(texts) - 1), "i8")
 
 
-def _common_slots(signs: DataFrame) -> np.ndarray:
+def _common_slots(docs: DataFrame) -> np.ndarray:
     """Marks the slots of common shingles.  Their number is bounded, and they only decide an order."""
-    rows = (signs.select(F.explode("common").alias("slot")).groupBy("slot").count().where(F.col("count") >= COMMON_DOCS)
+    found = text_function(_SLOTS, lambda: _repeated_slots)
+    rows = (docs.select(F.explode(found(F.col("text"))).alias("slot")).groupBy("slot").count().where(F.col("count") >= COMMON_REPEATS)
             .orderBy(F.desc("count"), "slot").limit(MOST_COMMON).select("slot").toPandas())
     marks = np.zeros(1 << COMMON_BITS, bool)
     marks[rows["slot"].to_numpy(np.int64)] = True
     return marks
 
 
-def _prefixes(texts: list[bytes | None], common: np.ndarray) -> pa.Array:
-    """The first shingles of each text's set under either order, as many as one of them must be shared."""
+def _sets(texts: list[bytes | None], common: np.ndarray) -> pa.Array:
+    """A hash of each text's set, its size, and its first shingles under either order, as many as must hold a shared one."""
     sets = shingle_sets(texts)
-    first, second = [], []
-    for own in sets:
-        size, last = len(own) - -(-PERCENT * len(own) // 100) + 1 if len(own) else 0, common[_slot(own)]
-        first.append(np.concatenate([own[~last], own[last]])[:size])
-        keys = ((own * _SECOND_ORDER) >> np.uint64(1)) | (last.astype(np.uint64) << np.uint64(63))
-        second.append(np.partition(keys, size - 1)[:size] & np.uint64(0xFFFFFFFF) if size else own)
-    return pa.StructArray.from_arrays(
-        [pa.array([_node(own) for own in sets], pa.int64()), _lists(first, "i8"), _lists(second, "i4")], fields=list(_PREFIXES))
+    sizes = np.array([len(own) for own in sets])
+    every, ends = np.concatenate([_NONE, *sets]), np.cumsum(sizes)
+    last = common[_slot(every)]
+    second = ((every * _SECOND_ORDER) >> np.uint64(34)) | (last.astype(np.uint64) << np.uint64(30))
+    nodes = mix(sum_ranges(mix(every), ends - sizes, ends).astype(np.uint64))
+    firsts, others = [], []
+    for own, end, n in zip(sets, ends.tolist(), sizes.tolist()):
+        size, late = n - -(-PERCENT * n // 100) + 1 if n else 0, last[end - n:end]
+        firsts.append(np.concatenate([own[~late], own[late]])[:size] if late.any() else own[:size])
+        others.append(np.sort(np.partition(second[end - n:end], size - 1)[:size]) if n else own)
+    return pa.StructArray.from_arrays([pa.array(nodes.view(np.int64)), pa.array(sizes, pa.int32()), _lists(firsts, "i8"),
+                                       _lists(others, "i4")], fields=list(_SETS))
 
 
 def _shares_enough(shared: Column, n: str, m: str) -> Column:
@@ -120,12 +127,22 @@ def looked_up(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MOST_BROADCAST_ROWS else rows
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+#: The same for the second order, where both prefixes are at hand: what either set has beyond the smaller
+#: of their last shingles is counted.  These shingles are cut to 31 bits, so two may fall together.
+_SECOND_FILTER = f"""
+    {100 + PERCENT} * (2 + size(array_intersect(a_other, b_other)) + least(
+        n - size(filter(a_other, x -> x <= least(a_other[size(a_other) - 1], b_other[size(b_other) - 1]))),
+        m - size(filter(b_other, x -> x <= least(a_other[size(a_other) - 1], b_other[size(b_other) - 1]))))) >= {PERCENT} * (n + m)"""
+
+
+def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, n, b, m) that pass the second order and whose whole sets link."""
+    pairs = pairs.checkpoint()
+    involved = looked_up(pairs.select("a").union(pairs.select("b")).toDF("node").distinct().checkpoint())
+    nodes = (rows.join(involved, "node").groupBy("node")
+             .agg(F.min(F.struct("doc_id", "hash")).alias("place"), F.first("other").alias("other")))
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("other").alias(f"{name}_other"), F.col("place").alias(f"{name}_place"))
-    # A hash may fall together with another within 32 bits, hence one more.
-    passed = (pairs.join(side("a"), "a").join(side("b"), "b")
-              .where(_shares_enough(F.size(F.array_intersect("a_other", "b_other")) + 1, "n", "m"))
+    passed = (pairs.join(side("a"), "a").join(side("b"), "b").where(_SECOND_FILTER)
               .select("a", "b", "a_place", "b_place").checkpoint())
     wanted = looked_up(passed.select("a", "a_place").union(passed.select("b", "b_place")).toDF("node", "place")
                         .select("node", "place.doc_id", "place.hash").distinct().checkpoint())
@@ -137,19 +154,39 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return passed.select("a", "b").join(of("a"), "a").join(of("b"), "b").where(_similar("a_set", "b_set")).select("a", "b").checkpoint()
 
 
-def _to_common_neighbours(shared: DataFrame) -> DataFrame:
-    """For each node, the pair with the smallest node of a shingle's group that shares most with it."""
-    first = shared.groupBy("shingle").agg(F.min(F.struct("node", "n")).alias("first"))
-    counted = (shared.join(first, "shingle").where("node <> first.node")
-               .groupBy("node", "n", "first").agg(F.count("*").alias("shared"))
-               .select(F.col("node").alias("a"), "n", F.col("first.node").alias("b"), F.col("first.n").alias("m"), "shared")
+def _to_hubs(shared: DataFrame, components: DataFrame | None = None, turn: int = 0) -> DataFrame:
+    """For each node, the pair with the hub that shares most of its prefix.
+
+    Without components, the hub of a shingle is its smallest node for each set size;
+    near copies mostly have equal sizes.  With components it is one node of the
+    component that has the shingle most often, another one each turn, and nodes of
+    that component are done.
+    """
+    node = F.struct("node", "n")
+    if components is None:
+        placed, by = shared, ["shingle", "n"]
+        hubs = shared.groupBy(by).agg(F.min(node).alias("hub"))
+    else:
+        placed, by = _placed(shared, components), ["shingle"]
+        hubs = (placed.groupBy("shingle", "component").agg(F.count("*").alias("size"),
+                                                            F.min_by(node, F.xxhash64("node", F.lit(turn))).alias("hub"))
+                .groupBy("shingle").agg(F.max_by(F.struct("hub", F.col("component").alias("done")), F.struct("size", "component")).alias("h"))
+                .select("shingle", "h.*"))
+    facing = placed.join(hubs, by).where("node <> hub.node" if components is None else "component <> done")
+    counted = (facing
+               .groupBy("node", "n", "hub").agg(F.count("*").alias("shared"))
+               .select(F.col("node").alias("a"), "n", F.col("hub.node").alias("b"), F.col("hub.n").alias("m"), "shared")
                .where(_shares_enough(F.col("shared"), "n", "m")))
     return counted.groupBy("a", "n").agg(F.max_by(F.struct("b", "m"), F.struct("shared", "b")).alias("best")).select("a", "n", "best.*")
 
 
+def _placed(shared: DataFrame, components: DataFrame) -> DataFrame:
+    return shared.join(components, "node", "left").select("shingle", "node", "n", F.coalesce("component", "node").alias("component"))
+
+
 def _between_components(shared: DataFrame, components: DataFrame) -> DataFrame:
     """All pairs of nodes of different components that share enough of their prefixes."""
-    placed = (shared.join(components, "node", "left").select("shingle", "node", "n", F.coalesce("component", "node").alias("component")))
+    placed = _placed(shared, components)
     groups = placed.groupBy("shingle", "component").agg(F.lit(1).alias("one")).drop("one")
     several = groups.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
     placed = placed.join(several.select("shingle"), "shingle").checkpoint()
@@ -163,25 +200,27 @@ def _between_components(shared: DataFrame, components: DataFrame) -> DataFrame:
 def _components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """doc_id, text hash, set size and component of every row with words; doc_id and hash of the others."""
     ensure_checkpoint_dir(docs.sparkSession)
-    text, place = F.col("text"), [F.col("doc_id"), F.xxhash64("text").alias("hash")]
-    signs = docs.select(*place, text_function(_SIGNS, lambda: _signs)(text).alias("s")).select("doc_id", "hash", "s.*").checkpoint()
-    common = docs.sparkSession.sparkContext.broadcast(_common_slots(signs))
-    prefixes = text_function(_PREFIXES, lambda: lambda texts: _prefixes(texts, common.value))
-    nodes = (docs.select(F.struct(*place).alias("place"), prefixes(text).alias("s")).where(F.size("s.prefix") > 0)
-             .groupBy("s.node").agg(F.min("place").alias("place"), F.first("s.prefix").alias("prefix"), F.first("s.other").alias("other"))
-             .checkpoint())
-    filled = signs.where("n > 0")
-    postings = (nodes.join(filled.groupBy("node").agg(F.first("n").alias("n")), "node")
-                .select("node", "n", F.explode("prefix").alias("shingle")).repartition("shingle"))
+    common = docs.sparkSession.sparkContext.broadcast(_common_slots(docs))
+    sets = text_function(_SETS, lambda: lambda texts: _sets(texts, common.value))
+    rows = (docs.select("doc_id", F.xxhash64("text").alias("hash"), sets(F.col("text")).alias("s"))
+            .select("doc_id", "hash", "s.*").checkpoint())
+    filled = rows.where("n > 0")
+    postings = filled.select("node", "n", F.explode("prefix").alias("shingle")).repartition("shingle")
     met = postings.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most")
-    shared = postings.join(met.select("shingle"), "shingle").checkpoint()
-
-    links = _linked(_to_common_neighbours(shared), nodes, docs)
-    links = links.union(_linked(_between_components(shared, connected_components(links)), nodes, docs))
+    shared = postings.join(met.select("shingle"), "shingle").distinct().checkpoint()
+
+    links, turn = _linked(_to_hubs(shared), filled, docs), 0
+    while True:
+        components = connected_components(links)
+        more, turn = _linked(_to_hubs(shared, components, turn), filled, docs), turn + 1
+        before, links = links.count(), links.union(more)
+        if more.count() <= FEW_LINKS * before:
+            break
+    links = links.union(_linked(_between_components(shared, connected_components(links)), filled, docs))
     components = connected_components(links)
 
     placed = filled.join(components, "node", "left").select("doc_id", "hash", "n", F.coalesce("component", "node").alias("component"))
-    return placed, signs.where("n = 0").select("doc_id", "hash")
+    return placed, rows.where("n = 0").select("doc_id", "hash")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:

@@ -35,11 +35,14 @@ COMMON_REPEATS = 2
 
 #: Nodes are linked to hubs until a turn adds no more than this share of links.
 FEW_LINKS = 0.1
+#: For a quick bound each prefix is cut into so many parts.
+STEPS = 8
 #: A lookup of at most so many rows is sent to every task; a larger one is joined by a shuffle.
 MOST_BROADCAST_ROWS = 500_000
 
 _SLOTS = pa.list_(pa.int64())
-_SETS = pa.struct([("node", pa.int64()), ("n", pa.int32()), ("prefix", pa.list_(pa.int64())), ("other", pa.list_(pa.int32()))])
+_SETS = pa.struct([("node", pa.int64()), ("n", pa.int32()), ("prefix", pa.list_(pa.int64())), ("steps", pa.list_(pa.int32())),
+                   ("other", pa.list_(pa.int32()))])
 _SECOND_ORDER = np.uint64(0xC2B2AE3D27D4EB4F)
 _NONE = np.zeros(0, np.uint64)
 
@@ -84,21 +87,31 @@ def _common_slots(docs: DataFrame) -> np.ndarray:
     return marks
 
 
+def _step_sizes(size: int) -> np.ndarray:
+    return (size * np.arange(1, STEPS + 1) + STEPS - 1) // STEPS
+
+
 def _sets(texts: list[bytes | None], common: np.ndarray) -> pa.Array:
-    """A hash of each text's set, its size, and its first shingles under either order, as many as must hold a shared one."""
+    """A hash of each text's set, its size, and its first shingles under either order, as many as must hold a shared one.
+
+    `steps` are the ends of the first prefix's STEPS parts, as places in the order.
+    """
     sets = shingle_sets(texts)
     sizes = np.array([len(own) for own in sets])
     every, ends = np.concatenate([_NONE, *sets]), np.cumsum(sizes)
     last = common[_slot(every)]
-    second = ((every * _SECOND_ORDER) >> np.uint64(34)) | (last.astype(np.uint64) << np.uint64(30))
+    late_bit = last.astype(np.uint64) << np.uint64(30)
+    first, second = (every >> np.uint64(34)) | late_bit, ((every * _SECOND_ORDER) >> np.uint64(34)) | late_bit
     nodes = mix(sum_ranges(mix(every), ends - sizes, ends).astype(np.uint64))
-    firsts, others = [], []
+    firsts, steps, others = [], [], []
     for own, end, n in zip(sets, ends.tolist(), sizes.tolist()):
         size, late = n - -(-PERCENT * n // 100) + 1 if n else 0, last[end - n:end]
-        firsts.append(np.concatenate([own[~late], own[late]])[:size] if late.any() else own[:size])
+        order = np.concatenate([np.flatnonzero(~late), np.flatnonzero(late)])[:size]
+        firsts.append(own[order])
+        steps.append(first[end - n:end][order[_step_sizes(size) - 1]] if n else own)
         others.append(np.sort(np.partition(second[end - n:end], size - 1)[:size]) if n else own)
     return pa.StructArray.from_arrays([pa.array(nodes.view(np.int64)), pa.array(sizes, pa.int32()), _lists(firsts, "i8"),
-                                       _lists(others, "i4")], fields=list(_SETS))
+                                       _lists(steps, "i4"), _lists(others, "i4")], fields=list(_SETS))
 
 
 def _shares_enough(shared: Column, n: str, m: str) -> Column:
@@ -135,9 +148,23 @@ _SECOND_FILTER = f"""
         m - size(filter(b_other, x -> x <= least(a_other[size(a_other) - 1], b_other[size(b_other) - 1]))))) >= {PERCENT} * (n + m)"""
 
 
-def _linked(pairs: DataFrame, rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, n, b, m) that pass the second order and whose whole sets link."""
-    pairs = pairs.checkpoint()
+def _differ(n: str, steps: str, other: str) -> str:
+    """SQL for the least number of a set's shingles up to where the shorter of two prefixes ends."""
+    size = f"({n} - cast(ceil({PERCENT} * {n} / 100) as int) + 1)"
+    passed = f"size(filter({steps}, x -> x < least({steps}[{STEPS - 1}], {other}[{STEPS - 1}])))"
+    return f"(({size} * {passed} + {STEPS - 1}) div {STEPS})"
+
+
+#: Linked sets differ in at most (100 - PERCENT) / (100 + PERCENT) of both sizes together.  Up to the end of the shorter
+#: prefix all that they share is counted, so the rest of what they have there is a difference.
+_FIRST_FILTER = f"""{100 + PERCENT} * ({_differ("n", "a_steps", "b_steps")} + {_differ("m", "b_steps", "a_steps")} - 2 * shared)
+    <= {100 - PERCENT} * (n + m)"""
+
+
+def _linked(pairs: DataFrame, rows: DataFrame, steps: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, n, b, m, shared) that pass both orders and whose whole sets link."""
+    part = lambda name: steps.select(F.col("node").alias(name), F.col("steps").alias(f"{name}_steps"))
+    pairs = pairs.join(part("a"), "a").join(part("b"), "b").where(_FIRST_FILTER).select("a", "n", "b", "m").checkpoint()
     involved = looked_up(pairs.select("a").union(pairs.select("b")).toDF("node").distinct().checkpoint())
     nodes = (rows.join(involved, "node").groupBy("node")
              .agg(F.min(F.struct("doc_id", "hash")).alias("place"), F.first("other").alias("other")))
@@ -177,24 +204,26 @@ def _to_hubs(shared: DataFrame, components: DataFrame | None = None, turn: int =
                .groupBy("node", "n", "hub").agg(F.count("*").alias("shared"))
                .select(F.col("node").alias("a"), "n", F.col("hub.node").alias("b"), F.col("hub.n").alias("m"), "shared")
                .where(_shares_enough(F.col("shared"), "n", "m")))
-    return counted.groupBy("a", "n").agg(F.max_by(F.struct("b", "m"), F.struct("shared", "b")).alias("best")).select("a", "n", "best.*")
+    best = F.max_by(F.struct("b", "m", "shared"), F.struct("shared", "b")).alias("best")
+    return counted.groupBy("a", "n").agg(best).select("a", "n", "best.*")
 
 
 def _placed(shared: DataFrame, components: DataFrame) -> DataFrame:
-    return shared.join(components, "node", "left").select("shingle", "node", "n", F.coalesce("component", "node").alias("component"))
+    """The shingles' nodes with their components, dealt by shingle once for all that follows."""
+    return (shared.join(looked_up(components), "node", "left")
+            .select("shingle", "node", "n", F.coalesce("component", "node").alias("component")).repartition("shingle"))
 
 
 def _between_components(shared: DataFrame, components: DataFrame) -> DataFrame:
     """All pairs of nodes of different components that share enough of their prefixes."""
     placed = _placed(shared, components)
-    groups = placed.groupBy("shingle", "component").agg(F.lit(1).alias("one")).drop("one")
-    several = groups.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    several = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
     placed = placed.join(several.select("shingle"), "shingle").checkpoint()
     groups = placed.select("shingle", F.col("component").alias("other")).distinct()
     facing = placed.join(groups, "shingle").where("component < other")
     met = placed.select("shingle", F.col("component").alias("other"), F.col("node").alias("b"), F.col("n").alias("m"))
     return (facing.join(met, ["shingle", "other"]).groupBy(F.col("node").alias("a"), "n", "b", "m").agg(F.count("*").alias("shared"))
-            .where(_shares_enough(F.col("shared"), "n", "m")).select("a", "n", "b", "m"))
+            .where(_shares_enough(F.col("shared"), "n", "m")))
 
 
 def _components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -206,17 +235,20 @@ def _components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
             .select("doc_id", "hash", "s.*").checkpoint())
     filled = rows.where("n > 0")
     postings = filled.select("node", "n", F.explode("prefix").alias("shingle")).repartition("shingle")
-    met = postings.groupBy("shingle").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most")
+    # Both sides of the join read all columns, so that they share one shuffle.
+    node = F.struct("node", "n")
+    met = postings.groupBy("shingle").agg(F.min(node).alias("least"), F.max(node).alias("most")).where("least <> most")
     shared = postings.join(met.select("shingle"), "shingle").distinct().checkpoint()
+    steps = looked_up(filled.groupBy("node").agg(F.first("steps").alias("steps")).checkpoint())
 
-    links, turn = _linked(_to_hubs(shared), filled, docs), 0
+    links, turn = _linked(_to_hubs(shared), filled, steps, docs), 0
     while True:
         components = connected_components(links)
-        more, turn = _linked(_to_hubs(shared, components, turn), filled, docs), turn + 1
+        more, turn = _linked(_to_hubs(shared, components, turn), filled, steps, docs), turn + 1
         before, links = links.count(), links.union(more)
         if more.count() <= FEW_LINKS * before:
             break
-    links = links.union(_linked(_between_components(shared, connected_components(links)), filled, docs))
+    links = links.union(_linked(_between_components(shared, connected_components(links)), filled, steps, docs))
     components = connected_components(links)
 
     placed = filled.join(components, "node", "left").select("doc_id", "hash", "n", F.coalesce("component", "node").alias("component"))

@@ -51,7 +51,7 @@ def turning_point_rows(samples: DataFrame) -> DataFrame:
     collapsed = (rows.where(f.isNotNull() & (F.col("_pf").isNull() | (f != F.col("_pf"))))
                  .withColumn("_nx", F.lead("_f").over(w)))
     prev, nxt = F.col("_pf"), F.col("_nx")
-    keep = prev.isNull() | nxt.isNull() | (((f - prev) * (nxt - f)) < 0)
+    keep = prev.isNull() | nxt.isNull() | (F.signum(f - prev) * F.signum(nxt - f) < 0)
     return collapsed.where(keep).select(*KEY, (F.col("_rn") - 1).cast("long").alias("idx"), f.alias("force"))
 
 

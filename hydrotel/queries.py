@@ -442,9 +442,18 @@ def carry_over_open_days(spark: SparkSession, folder: str, split: str = "2024-03
 
 # -- streams -----------------------------------------------------------------------------
 
+# Files that one micro-batch of a registered stream takes at most.
+FILES_PER_BATCH = 256
+
+
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table as a stream, whether it is one Parquet file or a folder of part files."""
     ensure_checkpoint_dir(spark)
-    return file_stream(spark, folder, f"{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return file_stream(spark, folder, f"{name}.parquet", FILES_PER_BATCH)
+    return file_stream(spark, path, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def day_status_stream(spark: SparkSession, folder: str) -> DataFrame:

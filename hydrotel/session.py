@@ -71,9 +71,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code on executors can open the path."""
+    """Strip a ``file:`` scheme so Python code on executors can open the path.
+
+    Files of other schemes can't be opened that way, so these are refused
+    rather than written to a local folder of the same name.
+    """
     if path.startswith("file:"):
         path = path[5:]
         while path.startswith("//"):
             path = path[1:]
+    elif re.match(r"[A-Za-z][A-Za-z0-9+.-]*:/", path):
+        raise ValueError(f"{path}: files are written by Python on the executors; name a folder that they mount")
     return os.path.abspath(path) if not path.startswith("/") else path

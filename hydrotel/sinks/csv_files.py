@@ -17,11 +17,19 @@ from hydrotel.operators.signals import numbered_samples
 from hydrotel.schema import CHANNELS, TIME
 from hydrotel.sinks.files import write_text_files
 
-# Time in exports: plant time to the microsecond.
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 SEPARATOR = ";"
 
 
+def time_text(time: str = TIME) -> Column:
+    """Plant time to the microsecond, ``2024-03-31 02:30:00.100000``.
+
+    Taken from the zone-less value's own text, since formatting functions
+    would move it through the session's time zone.
+    """
+    text = F.col(time).cast("string")
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
+
+
 def number_text(value: Column, decimal_mark: str = ".") -> Column:
     """A double as text that reads back to the same value: empty for null, ``NaN`` for NaN."""
     text = value.cast("string")
@@ -35,7 +43,7 @@ def header_line(channels: tuple[str, ...] = CHANNELS) -> str:
 
 
 def sample_line(channels: tuple[str, ...] = CHANNELS, decimal_mark: str = ",") -> Column:
-    parts = [F.date_format(TIME, TIME_FORMAT), *[number_text(F.col(c), decimal_mark) for c in channels]]
+    parts = [time_text(), *[number_text(F.col(c), decimal_mark) for c in channels]]
     return F.concat_ws(SEPARATOR, *parts)
 
 
@@ -81,7 +89,7 @@ def recording_csv_lines(recordings: DataFrame, samples: DataFrame) -> DataFrame:
 
     body = j.select("recording_id", "unit", "path", "seq", "_cols", "extra", values.alias("_m"), TIME)
     body = body.select("recording_id", "unit", "path", (F.col("seq") + 1).alias("line_no"),
-                       F.concat_ws(SEPARATOR, F.coalesce(F.date_format(TIME, TIME_FORMAT), F.lit("")),
+                       F.concat_ws(SEPARATOR, F.coalesce(time_text(), F.lit("")),
                                    F.array_join(F.transform("_cols", cell), SEPARATOR, "")).alias("line"))
     head = recs.select("recording_id", "unit", "path", F.lit(0).cast("long").alias("line_no"),
                        F.concat_ws(SEPARATOR, F.lit(TIME), F.array_join("_cols", SEPARATOR)).alias("line"))

@@ -1,5 +1,4 @@
 import os
-import tempfile
 
 import pytest
 
@@ -9,8 +8,6 @@ from hydrotel.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hydrotel-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

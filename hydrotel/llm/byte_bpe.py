@@ -29,6 +29,8 @@ from .words import slice_ranges
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts of about so many bytes make a block.
 BLOCK_BYTES = 12 << 20
+#: So many tokens are decoded at once.
+DECODED_TOKENS = 1 << 20
 #: Stands between words; no UTF-8 text holds this byte.
 _BETWEEN = b"\xff"
 
@@ -146,11 +148,19 @@ def decode_ids(ids: Column, ranks: dict[bytes, int], spark: SparkSession) -> Col
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array(table.value, pa.binary())
         for batch in batches:
-            found = tokens.take(batch.flatten())
-            sizes = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy(zero_copy_only=False), dtype=np.int64)])
-            counts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False))])
-            joined = memoryview(b"".join(found.to_pylist()))
-            bounds, missing = sizes[counts], batch.is_null().to_pylist()
-            yield pa.array([None if none else bytes(joined[a:b]) for none, a, b in zip(missing, bounds, bounds[1:])], pa.binary())
+            sizes = np.cumsum(pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = np.searchsorted(sizes, np.arange(0, sizes[-1] if len(sizes) else 0, DECODED_TOKENS), "right")
+            cuts = np.unique(np.concatenate([[0], cuts, [len(batch)]]))
+            yield pa.concat_arrays([_decoded(batch.slice(a, b - a), tokens) for a, b in zip(cuts, cuts[1:])]
+                                   or [pa.array([], pa.binary())])
 
     return decode(ids)
+
+
+def _decoded(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.Array:
+    """Looks all ids up at once; their bytes then stand in order, and only the bounds between texts are new."""
+    found = tokens.take(ids.flatten())
+    counts = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))])
+    offsets = np.frombuffer(found.buffers()[1], np.int32)[found.offset:][counts] if len(found) else np.zeros(len(counts), np.int32)
+    texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(np.ascontiguousarray(offsets)), found.buffers()[2] or pa.py_buffer(b"")])
+    return pc.if_else(ids.is_valid(), texts, pa.scalar(None, pa.binary())) if ids.null_count else texts

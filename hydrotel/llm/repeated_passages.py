@@ -106,8 +106,9 @@ def _windows(texts: list[bytes | None]) -> pa.Array:
 
 
 def _in_order(texts: list[bytes | None]) -> pa.Array:
+    """The shingles of each text in order; 32 bits of each are enough to compare two texts."""
     _, hashes, begin, end = shingle_hashes(texts)
-    return pa.array([hashes[a:b].tobytes() for a, b in zip(begin, end)], pa.binary())
+    return pa.array([hashes[a:b].astype(np.uint32).tobytes() for a, b in zip(begin, end)], pa.binary())
 
 
 def shared_passages(own: np.ndarray, other: np.ndarray) -> list[dict]:
@@ -125,7 +126,7 @@ def shared_passages(own: np.ndarray, other: np.ndarray) -> list[dict]:
 
 @F.arrow_udf(from_arrow_type(_PASSAGES))
 def _compare(own: pa.Array, other: pa.Array) -> pa.Array:
-    return pa.array([shared_passages(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+    return pa.array([shared_passages(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32))
                      for a, b in zip(own.to_pylist(), other.to_pylist())], _PASSAGES)
 
 
@@ -143,7 +144,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").alias("doc"), "text")
     windows = (texts.select("doc", F.explode(text_function(_WINDOWS, lambda: _windows)(F.col("text"))).alias("w"))
                .select("doc", "w.*").repartition("key"))
-    several = windows.groupBy("key").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).where("least <> most").select("key")
+    # Reading all columns on both sides of the join lets them share one shuffle.
+    window = F.struct("doc", *(c for c in windows.columns if c not in ("doc", "key")))
+    several = (windows.groupBy("key").agg(F.min(window).alias("least"), F.max(window).alias("most"))
+               .where("least.doc <> most.doc").select("key"))
     sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("before").alias("near")),
                               F.struct(F.lit(1).alias("side"), F.col("after").alias("near")))).alias("s")
     met = (windows.join(several, "key").select("key", "function", "doc", "centre", "left", "right", sides)

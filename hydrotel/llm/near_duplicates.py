@@ -30,8 +30,10 @@ from .words import mix, sum_ranges, text_function
 PERCENT = 80
 #: Common shingles are remembered by so many bits of their hash, and at most so many of these values.
 COMMON_BITS, MOST_COMMON = 24, 1 << 20
-#: A shingle is common if slices of the corpus hold it again at least so many times.
-COMMON_REPEATS = 2
+#: A shingle is common if slices of the corpus hold it again at least so many times, or if so many prefixes hold it.
+COMMON_REPEATS, COMMON_PREFIXES = 2, 8
+#: Common shingles have rank 1, those found so many times rank 2 or 3.
+RANKS = [32, 128]
 
 #: Nodes are linked to hubs until a turn adds no more than this share of links.
 FEW_LINKS = 0.1
@@ -40,7 +42,7 @@ STEPS = 8
 #: A lookup of at most so many rows is sent to every task; a larger one is joined by a shuffle.
 MOST_BROADCAST_ROWS = 500_000
 
-_SLOTS = pa.list_(pa.int64())
+_HASHES = pa.list_(pa.int64())
 _SETS = pa.struct([("node", pa.int64()), ("n", pa.int32()), ("prefix", pa.list_(pa.int64())), ("steps", pa.list_(pa.int32())),
                    ("other", pa.list_(pa.int32()))])
 _SECOND_ORDER = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -64,27 +66,44 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
 
 def _lists(parts: list[np.ndarray], kind: str) -> pa.ListArray:
     offsets = np.concatenate([[0], np.cumsum([len(part) for part in parts])])
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([_NONE, *parts]).astype(kind.replace("i", "u")).view(kind)))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, kind), *(part.view(kind) for part in parts)])))
 
 
-def _repeated_slots(texts: list[bytes | None]) -> pa.Array:
-    """The slots of shingles that these texts hold more than once, all with the first text."""
+def _repeated(texts: list[bytes | None]) -> pa.Array:
+    """The shingles that these texts hold more than once, all with the first text."""
     _, hashes, begin, end = shingle_hashes(texts)
     inside = np.zeros(len(hashes) + 1, np.int8)
     np.add.at(inside, begin, 1)
     np.add.at(inside, end, -1)
     every = np.sort(hashes[np.cumsum(inside[:-1]) > 0])
-    return _lists([_slot(every[1:][every[1:] == every[:-1]])] + [_NONE] * (len(texts) - 1), "i8")
+    return _lists([every[1:][every[1:] == every[:-1]]] + [_NONE] * (len(texts) - 1), "i8")
 
 
-def _common_slots(docs: DataFrame) -> np.ndarray:
-    """Marks the slots of common shingles.  Their number is bounded, and they only decide an order."""
-    found = text_function(_SLOTS, lambda: _repeated_slots)
-    rows = (docs.select(F.explode(found(F.col("text"))).alias("slot")).groupBy("slot").count().where(F.col("count") >= COMMON_REPEATS)
-            .orderBy(F.desc("count"), "slot").limit(MOST_COMMON).select("slot").toPandas())
-    marks = np.zeros(1 << COMMON_BITS, bool)
-    marks[rows["slot"].to_numpy(np.int64)] = True
-    return marks
+def _prefix(ranks: np.ndarray) -> np.ndarray:
+    """The places in a sorted set of as many first shingles as must hold a shared one, lower ranks first."""
+    size = len(ranks) - -(-PERCENT * len(ranks) // 100) + 1 if len(ranks) else 0
+    return np.argsort(ranks, kind="stable")[:size]
+
+
+def _common_ranks(docs: DataFrame) -> np.ndarray:
+    """Ranks the slots of common shingles.  Their number is bounded, and they only decide an order.
+
+    The most frequent ones repeat within slices of the corpus.  With these last, the
+    documents' prefixes are counted, which finds the others where they matter.
+    """
+    ranks = np.zeros(1 << COMMON_BITS, np.uint8)
+
+    def rank(find, least: int) -> None:
+        rows = (docs.select(F.explode(text_function(_HASHES, lambda: find)(F.col("text"))).alias("shingle"))
+                .groupBy("shingle").count().where(F.col("count") >= least)
+                .orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toPandas())
+        found = 1 + np.searchsorted(RANKS, rows["count"].to_numpy(np.int64), "right").astype(np.uint8)
+        np.maximum.at(ranks, _slot(rows["shingle"].to_numpy(np.int64).view(np.uint64)), found)
+
+    rank(_repeated, COMMON_REPEATS)
+    known = docs.sparkSession.sparkContext.broadcast(ranks.copy())
+    rank(lambda texts: _lists([own[_prefix(known.value[_slot(own)])] for own in shingle_sets(texts)], "i8"), COMMON_PREFIXES)
+    return ranks
 
 
 def _step_sizes(size: int) -> np.ndarray:
@@ -99,14 +118,16 @@ def _sets(texts: list[bytes | None], common: np.ndarray) -> pa.Array:
     sets = shingle_sets(texts)
     sizes = np.array([len(own) for own in sets])
     every, ends = np.concatenate([_NONE, *sets]), np.cumsum(sizes)
-    last = common[_slot(every)]
-    late_bit = last.astype(np.uint64) << np.uint64(30)
-    first, second = (every >> np.uint64(34)) | late_bit, ((every * _SECOND_ORDER) >> np.uint64(34)) | late_bit
+    ranks = common[_slot(every)]
+    # Two bits of rank and 30 of the hash, as int32 numbers in the same order.
+    placed = lambda hashes: (((hashes >> np.uint64(34)) | (ranks.astype(np.uint64) << np.uint64(30)))
+                             .astype(np.uint32) ^ np.uint32(1 << 31)).view(np.int32)
+    first, second = placed(every), placed(every * _SECOND_ORDER)
     nodes = mix(sum_ranges(mix(every), ends - sizes, ends).astype(np.uint64))
     firsts, steps, others = [], [], []
     for own, end, n in zip(sets, ends.tolist(), sizes.tolist()):
-        size, late = n - -(-PERCENT * n // 100) + 1 if n else 0, last[end - n:end]
-        order = np.concatenate([np.flatnonzero(~late), np.flatnonzero(late)])[:size]
+        order = _prefix(ranks[end - n:end])
+        size = len(order)
         firsts.append(own[order])
         steps.append(first[end - n:end][order[_step_sizes(size) - 1]] if n else own)
         others.append(np.sort(np.partition(second[end - n:end], size - 1)[:size]) if n else own)
@@ -141,7 +162,7 @@ def looked_up(rows: DataFrame) -> DataFrame:
 
 
 #: The same for the second order, where both prefixes are at hand: what either set has beyond the smaller
-#: of their last shingles is counted.  These shingles are cut to 31 bits, so two may fall together.
+#: of their last shingles is counted.  These shingles are cut to 30 bits, so two may fall together.
 _SECOND_FILTER = f"""
     {100 + PERCENT} * (2 + size(array_intersect(a_other, b_other)) + least(
         n - size(filter(a_other, x -> x <= least(a_other[size(a_other) - 1], b_other[size(b_other) - 1]))),
@@ -219,17 +240,20 @@ def _between_components(shared: DataFrame, components: DataFrame) -> DataFrame:
     placed = _placed(shared, components)
     several = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
     placed = placed.join(several.select("shingle"), "shingle").checkpoint()
-    groups = placed.select("shingle", F.col("component").alias("other")).distinct()
-    facing = placed.join(groups, "shingle").where("component < other")
+    # Of two linked sets the smaller has at least PERCENT of the larger one's size.
+    groups = placed.groupBy("shingle", F.col("component").alias("other")).agg(F.min("n").alias("smallest"), F.max("n").alias("largest"))
+    facing = (placed.join(groups, "shingle")
+              .where(f"component < other and 100 * n >= {PERCENT} * smallest and 100 * largest >= {PERCENT} * n")
+              .select("shingle", "other", "node", "n"))
     met = placed.select("shingle", F.col("component").alias("other"), F.col("node").alias("b"), F.col("n").alias("m"))
-    return (facing.join(met, ["shingle", "other"]).groupBy(F.col("node").alias("a"), "n", "b", "m").agg(F.count("*").alias("shared"))
+    return (facing.join(met, ["shingle", "other"]).where(f"100 * least(n, m) >= {PERCENT} * greatest(n, m)").groupBy(F.col("node").alias("a"), "n", "b", "m").agg(F.count("*").alias("shared"))
             .where(_shares_enough(F.col("shared"), "n", "m")))
 
 
 def _components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """doc_id, text hash, set size and component of every row with words; doc_id and hash of the others."""
     ensure_checkpoint_dir(docs.sparkSession)
-    common = docs.sparkSession.sparkContext.broadcast(_common_slots(docs))
+    common = docs.sparkSession.sparkContext.broadcast(_common_ranks(docs))
     sets = text_function(_SETS, lambda: lambda texts: _sets(texts, common.value))
     rows = (docs.select("doc_id", F.xxhash64("text").alias("hash"), sets(F.col("text")).alias("s"))
             .select("doc_id", "hash", "s.*").checkpoint())

@@ -310,8 +310,9 @@ def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_ledger_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The ledger with fresh counts for every day that has samples."""
-    return led.refresh_ledger_days(_samples(spark, folder), _ledger(spark, folder))
+    """The stored ledger after the rows of every day that has samples were replaced by fresh counts."""
+    path = new_run_dir(spark, "ledger_refresh") + "/ledger"
+    return lj.recount_days(_samples(spark, folder), _ledger(spark, folder).dropDuplicates(["Archivo"]), path)
 
 
 def ledger_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -413,14 +414,33 @@ def daily_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
     return lj.ledger_job(_usable_samples(spark, folder), _ledger(spark, folder), path)
 
 
-def archives_to_reports_run(spark: SparkSession, folder: str) -> DataFrame:
-    """One run of every stage, from the archive listing to reports and ledger; one row per stage."""
-    ensure_checkpoint_dir(spark)
+def archives_to_reports_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """One run of every stage, from the archive listing to reports and ledger; one row per stage.
+
+    With the ``root`` folder of an earlier run it takes new archives only and redoes the days that they change.
+    """
     inputs = run_plan.RunInputs(
         archives=_archives(spark, folder), recordings=_recordings(spark, folder), samples=_samples(spark, folder),
-        reports=read_table(spark, folder, "report_files"), ledger=read_table(spark, folder, "ledger_entries"),
-        cursors=read_table(spark, folder, "unit_cursors"))
-    return run_plan.run(inputs, new_run_dir(spark, "run"))
+        ledger=read_table(spark, folder, "ledger_entries"))
+    return run_plan.run(inputs, root or new_run_dir(spark, "run"))
+
+
+def picked_archives_run(spark: SparkSession, folder: str, include_incomplete: bool = False,
+                        positions: tuple[int, int] | None = None, root: str | None = None) -> DataFrame:
+    """Runs every stage on the archives that operators picked, or on a range of positions by name.
+
+    Returns each stored unit-day with its completeness and, if it was exported,
+    its file, starts, stops, states and cycles at each range threshold.  With the
+    ``root`` folder of an earlier run the days stored there are extended.
+    """
+    archives, root = _archives(spark, folder), root or new_run_dir(spark, "picked_run")
+    picks = read_table(spark, folder, "archive_picks")
+    save_table(arc.unmatched_picks(picks, archives), f"{root}/unmatched_picks")
+    chosen = arc.archive_range(archives, *positions) if positions else arc.selected_archives(picks, archives)
+    inputs = run_plan.RunInputs(archives=archives, recordings=_recordings(spark, folder), samples=_samples(spark, folder),
+                                ledger=read_table(spark, folder, "ledger_entries"), chosen=chosen)
+    run_plan.run(inputs, root, include_incomplete=include_incomplete)
+    return run_plan.day_results(spark, root, include_incomplete)
 
 
 def carry_over_open_days(spark: SparkSession, folder: str, split: str = "2024-03-16 00:00:00") -> DataFrame:
@@ -492,11 +512,6 @@ def monthly_fatigue_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- input reports ----------------------------------------------------------------------
 
-def unopenable_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Listed archives too small to hold a recording: cut short in transit, so they cannot be opened."""
-    return arc.unopenable_archives(_archives(spark, folder))
-
-
 def unmatched_picks(spark: SparkSession, folder: str) -> DataFrame:
     """Operator picks whose trimmed name matches no listed archive."""
     return arc.unmatched_picks(read_table(spark, folder, "archive_picks"), _archives(spark, folder))

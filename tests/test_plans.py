@@ -22,7 +22,7 @@ READ_ONLY = [
     q.rainflow_cycles, q.turning_points, q.delta_k_filter, q.fill_empty_thresholds, q.threshold_cycle_counts,
     q.cycle_peak_k_factor, q.monthly_fatigue_summary, q.file_catalog, q.archives_after_cursor,
     q.selected_archives, q.unmatched_picks, q.archive_range, q.extract_archive_members, q.unique_member_names,
-    q.unopenable_archives, q.csv_exports_to_day_samples, q.csv_file_profiles, q.rejected_csv_files,
+    q.csv_exports_to_day_samples, q.csv_file_profiles, q.rejected_csv_files,
     q.csv_missing_channels, q.union_recordings, q.pending_counts, q.pending_reports, q.append_ledger,
     q.refresh_ledger_days, q.quarantine_inputs, q.run_summary, q.time_gaps,
 ]

@@ -1,12 +1,16 @@
-"""Finds passages that several documents share, with compact windows over shingle min-hashes.
-
-Take all subsequences of a text with at least `LEAST` shingles.  Under one hash
-function those with the same smallest shingle form one compact window (left,
-centre, right): every subsequence that holds the centre and stays within the
-bounds.  The windows are the nodes of a Cartesian tree, and only about 2 / LEAST
-of the shingles are the centre of one.  Windows of two documents with the same
-smallest shingle stand for passages that agree under this hash function; where
-intervals agree under enough functions, the texts are compared.
+"""Finds passages that several documents share, with compact windows over shingle hashes.
+
+Take all subsequences of a text with at least `WIDTH` shingles.  Those with the same
+smallest shingle form one compact window (left, centre, right): every subsequence
+that holds the centre and stays within the bounds.  The windows are the nodes of a
+Cartesian tree, and about 2 / WIDTH of the shingles are the centre of one.
+
+A replaced, inserted or deleted word inside a passage costs at least SHINGLE_WORDS - 1
+shingles, so a passage with enough matching shingles has room for one such change, and
+one side of it is a run of at least `RUN` equal shingles.  Among the first WIDTH of
+them is a centre that both texts have, and the SPAN shingles from there on are equal.
+Documents therefore meet on the words that follow a centre, and no shared passage
+depends on chance.  Where they meet, the texts are compared.
 """
 
 from __future__ import annotations
@@ -25,16 +29,18 @@ from .words import mix, text_function
 #: Passages have at least so many words.
 PASSAGE_WORDS = 50
 LEAST = PASSAGE_WORDS - SHINGLE_WORDS + 1
-#: Hash functions, and how many of them must agree before texts are compared.
-FUNCTIONS, ENOUGH = 3, 2
 #: So many shingles of a passage must be in the other text: a Jaccard similarity of 0.8 between equally long passages.
 MATCHING = -(-2 * 80 * LEAST // 180)
-#: A window also carries the shingles this far to its left and right; one of them is in every passage around the centre.
-REACH = LEAST // 2
-
-_WINDOWS = pa.list_(pa.struct([("key", pa.int64()), ("function", pa.int32()), ("centre", pa.int32()), ("left", pa.int32()),
-                               ("right", pa.int32()), ("before", pa.int32()), ("after", pa.int32())]))
+#: Of a passage's matching shingles at least so many are in one run.
+RUN = -(-MATCHING // 2)
+#: Documents meet on SPAN equal shingles, which are the words of every SHINGLE_WORDS-th of them.
+SPAN = RUN // SHINGLE_WORDS * SHINGLE_WORDS - SHINGLE_WORDS + 1
+WIDTH = RUN - SPAN + 1
+SPAN_WORDS = SPAN + SHINGLE_WORDS - 1
+
+_PLACES = pa.list_(pa.struct([("key", pa.int64()), ("at", pa.int32())]))
 _PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_BOTH = pa.struct([("own", _PASSAGES), ("theirs", _PASSAGES)])
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -80,8 +86,8 @@ def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndar
     return centres[good], first[good], last[good]
 
 
-def _windows(texts: list[bytes | None]) -> pa.Array:
-    """All compact windows of each text; positions count shingles from 0."""
+def _places(texts: list[bytes | None]) -> pa.Array:
+    """A hash of the SPAN_WORDS words from each window's centre on, and the first word's place; each hash once a text."""
     _, hashes, begin, end = shingle_hashes(texts)
     # One more place after each text for the zero that ends it.
     size = end - begin
@@ -89,19 +95,19 @@ def _windows(texts: list[bytes | None]) -> pa.Array:
     shingles = np.zeros(start[-1], np.uint64)
     owner = np.repeat(np.arange(len(texts)), size)
     shingles[np.arange(size.sum()) + owner] = hashes[np.concatenate([np.zeros(0, np.int64), *map(np.arange, begin, end)])]
-    far = np.concatenate([np.zeros(REACH, np.uint64), shingles, np.zeros(REACH, np.uint64)]).astype(np.uint32).view(np.int32)
-    found = []
-    for function in range(FUNCTIONS):
-        values = np.where(shingles == 0, shingles, mix(shingles + np.uint64(function)) | np.uint64(1))
-        centre, first, last = compact_windows(values, LEAST)
-        text = np.searchsorted(start, centre, "right") - 1
-        found.append((text, (shingles[centre] * np.uint64(2 * function + 3)).view(np.int64), np.full(len(text), function),
-                      centre - start[text], first - start[text], last - start[text], far[centre], far[centre + 2 * REACH]))
-    text, *columns = (np.concatenate(parts) for parts in zip(*found))
-    order = np.argsort(text, kind="stable")
-    offsets = np.searchsorted(text[order], np.arange(len(texts) + 1))
-    kind = _WINDOWS.value_type
-    rows = pa.StructArray.from_arrays([pa.array(c[order], f.type) for c, f in zip(columns, kind)], fields=list(kind))
+    centre, _, _ = compact_windows(np.where(shingles == 0, shingles, mix(shingles) | np.uint64(1)), WIDTH)
+    text = np.searchsorted(start, centre, "right") - 1
+    whole = centre + SPAN <= start[text] + size[text]
+    centre, text = centre[whole], text[whole]
+    key = np.zeros(len(centre), np.uint64)
+    for step in range(0, SPAN, SHINGLE_WORDS):
+        key = mix(key + shingles[centre + step])
+    order = np.lexsort((centre, key, text))
+    centre, text, key = centre[order], text[order], key[order]
+    new = np.append(True, (key[1:] != key[:-1]) | (text[1:] != text[:-1]))[:len(key)]
+    offsets = np.searchsorted(text[new], np.arange(len(texts) + 1))
+    rows = pa.StructArray.from_arrays([pa.array(key[new].view(np.int64)), pa.array((centre - start[text])[new], pa.int32())],
+                                      fields=list(_PLACES.value_type))
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), rows)
 
 
@@ -124,44 +130,42 @@ def shared_passages(own: np.ndarray, other: np.ndarray) -> list[dict]:
             for a, b in zip(starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)])]
 
 
-@F.arrow_udf(from_arrow_type(_PASSAGES))
+@F.arrow_udf(from_arrow_type(_BOTH))
 def _compare(own: pa.Array, other: pa.Array) -> pa.Array:
-    return pa.array([shared_passages(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32))
-                     for a, b in zip(own.to_pylist(), other.to_pylist())], _PASSAGES)
+    """Passages of the first text that are in the second, and of the second that are in the first."""
+    texts = [(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)) for a, b in zip(own.to_pylist(), other.to_pylist())]
+    return pa.array([{"own": shared_passages(a, b), "theirs": shared_passages(b, a)} for a, b in texts], _BOTH)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, other_id and passages: where a document repeats a passage of another one.
 
-    All documents that share a passage are compared with the one among them with the
+    Documents that share a passage are compared with the one among them with the
     smallest id, so n documents give about n rows; that one is listed as other_id.
-    Passages are word ranges in the document, at least PASSAGE_WORDS long; words are
-    lower-cased (A-Z) runs of anything but ASCII white space.  Shorter and null
-    texts share nothing, and neither do rows without an id.  Rows with the same id
-    are the same document.  Other columns are neither read nor returned.
+    Passages are word ranges in the
+    document, at least PASSAGE_WORDS long; words are lower-cased (A-Z) runs of anything
+    but ASCII white space.  Shorter and null texts share nothing, and neither do rows
+    without an id.  Rows with the same id are the same document.  Other columns are
+    neither read nor returned.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").alias("doc"), "text")
-    windows = (texts.select("doc", F.explode(text_function(_WINDOWS, lambda: _windows)(F.col("text"))).alias("w"))
-               .select("doc", "w.*").repartition("key"))
+    places = (texts.select("doc", F.explode(text_function(_PLACES, lambda: _places)(F.col("text"))).alias("p"))
+              .select("doc", "p.*").repartition("key"))
     # Reading all columns on both sides of the join lets them share one shuffle.
-    window = F.struct("doc", *(c for c in windows.columns if c not in ("doc", "key")))
-    several = (windows.groupBy("key").agg(F.min(window).alias("least"), F.max(window).alias("most"))
+    place = F.struct("doc", "at")
+    several = (places.groupBy("key").agg(F.min(place).alias("least"), F.max(place).alias("most"))
                .where("least.doc <> most.doc").select("key"))
-    sides = F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("before").alias("near")),
-                              F.struct(F.lit(1).alias("side"), F.col("after").alias("near")))).alias("s")
-    met = (windows.join(several, "key").select("key", "function", "doc", "centre", "left", "right", sides)
-           .select("key", "function", "doc", "centre", "left", "right", "s.*").where("near <> 0").checkpoint())
-    first = met.groupBy("key", "side", "near").agg(F.min(F.struct("doc", "centre", "left", "right")).alias("o"))
-    # Both windows, laid over each other at their centres, must have room for a passage.
-    common = F.expr("least(right - centre, o.right - o.centre) + least(centre - left, o.centre - o.left) + 1")
-    pairs = (met.join(first, ["key", "side", "near"]).where(F.col("doc") != F.col("o.doc")).where(common >= LEAST)
-             .groupBy("doc", F.col("o.doc").alias("other")).agg(F.bit_or(F.expr("shiftleft(1, function)")).alias("functions"))
-             .where(F.bit_count("functions") >= ENOUGH).select("doc", "other").checkpoint())
-    wanted = looked_up(pairs.select("doc").union(pairs.select("other")).distinct().checkpoint())
+    met = places.join(several, "key").select("key", "doc", "at").checkpoint()
+    wanted = looked_up(met.select("doc").distinct().checkpoint())
     sets = (texts.join(wanted, "doc").dropDuplicates(["doc"])
             .select("doc", text_function(pa.binary(), lambda: _in_order)(F.col("text")).alias("shingles")).checkpoint())
-    return (pairs.join(sets.withColumnRenamed("shingles", "own"), "doc")
-            .join(sets.select(F.col("doc").alias("other"), F.col("shingles").alias("theirs")), "other")
-            .select(F.col("doc").alias("doc_id"), F.col("other").alias("other_id"), _compare("own", "theirs").alias("passages"))
-            .where(F.size("passages") > 0))
+
+    first = met.groupBy("key").agg(F.min("doc").alias("other"))
+    pairs = met.join(first, "key").where("doc <> other").select("doc", "other").distinct()
+    compared = (pairs.join(sets.withColumnRenamed("shingles", "own_text"), "doc")
+                .join(sets.select(F.col("doc").alias("other"), F.col("shingles").alias("other_text")), "other")
+                .select("doc", "other", _compare("own_text", "other_text").alias("passages")).select("doc", "other", "passages.*").checkpoint())
+    return (compared.where("size(own) + size(theirs) > 0")
+            .select(F.expr("if(size(own) > 0, doc, other)").alias("doc_id"), F.expr("if(size(own) > 0, other, doc)").alias("other_id"),
+                    F.expr("if(size(own) > 0, own, theirs)").alias("passages")))

@@ -113,6 +113,34 @@ def test_repeated_passages(spark, docs, corpus):
     assert repeated_passages.repeated_passages(corpus.limit(0)).count() == 0
 
 
+def found_in(spark, rows):
+    """Pairs of documents, and the words of each that are in a passage."""
+    pairs, covered = set(), defaultdict(set)
+    for r in repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect():
+        pairs.add(frozenset([r.doc_id, r.other_id]))
+        covered[r.doc_id].update(*(range(*p) for p in r.passages))
+    return pairs, covered
+
+
+def test_passages_with_a_changed_word(spark):
+    """Made-up texts of random words; each pair shares a passage in which one word differs."""
+    rng, rows = random.Random(5), []
+    some = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    for case in range(300):
+        passage = some(rng.choice([50, 51, 60]))
+        at = rng.randrange(1, len(passage) - 1) if case % 2 else len(passage) // 2
+        changed = passage[:at] + [some(1), some(1) + passage[at:at + 1], []][case % 3] + passage[at + 1:]
+        for number, part in enumerate((passage, changed)):
+            rows.append((2 * case + number, " ".join(some(rng.randrange(80)) + part + some(rng.randrange(80)))))
+    texts, want = dict(rows), set()
+    for case in range(300):
+        a, b = (np.array([hash(tuple(w[i:i + 5])) for i in range(len(w) - 4)]) for w in (texts[2 * case].split(), texts[2 * case + 1].split()))
+        if any(np.convolve(np.isin(x, y), np.ones(46, int), "valid").max(initial=0) >= 41 for x, y in ((a, b), (b, a)) if len(x) >= 46):
+            want.add(frozenset([2 * case, 2 * case + 1]))
+    assert len(want) > 250
+    assert found_in(spark, rows)[0] == want
+
+
 def test_pipeline(spark, corpus):
     import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -37,6 +37,8 @@ RUN = -(-MATCHING // 2)
 SPAN = RUN // SHINGLE_WORDS * SHINGLE_WORDS - SHINGLE_WORDS + 1
 WIDTH = RUN - SPAN + 1
 SPAN_WORDS = SPAN + SHINGLE_WORDS - 1
+#: So many times the documents at a place are compared with one of them; then all that are left with all others there.
+TURNS = 3
 
 _PLACES = pa.list_(pa.struct([("key", pa.int64()), ("at", pa.int32())]))
 _PASSAGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -142,7 +144,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     Documents that share a passage are compared with the one among them with the
     smallest id, so n documents give about n rows; that one is listed as other_id.
-    Passages are word ranges in the
+    Those that repeat too little of it are compared with the others, so every document
+    that shares a passage with any other is in a row.  Passages are word ranges in the
     document, at least PASSAGE_WORDS long; words are lower-cased (A-Z) runs of anything
     but ASCII white space.  Shorter and null texts share nothing, and neither do rows
     without an id.  Rows with the same id are the same document.  Other columns are
@@ -161,11 +164,30 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     sets = (texts.join(wanted, "doc").dropDuplicates(["doc"])
             .select("doc", text_function(pa.binary(), lambda: _in_order)(F.col("text")).alias("shingles")).checkpoint())
 
-    first = met.groupBy("key").agg(F.min("doc").alias("other"))
-    pairs = met.join(first, "key").where("doc <> other").select("doc", "other").distinct()
-    compared = (pairs.join(sets.withColumnRenamed("shingles", "own_text"), "doc")
-                .join(sets.select(F.col("doc").alias("other"), F.col("shingles").alias("other_text")), "other")
-                .select("doc", "other", _compare("own_text", "other_text").alias("passages")).select("doc", "other", "passages.*").checkpoint())
+    # `left` are the places of documents not yet found in a passage there nor compared with all others there.
+    left, compared = met, None
+    for turn in range(TURNS + 1):
+        chosen = left.groupBy("key").agg(F.min(place).alias("o")) if turn < TURNS else left.select("key", place.alias("o"))
+        facing = (met.join(chosen, "key").where("doc <> o.doc")
+                  .select("key", F.greatest(place, "o").alias("a"), F.least(place, "o").alias("b")))
+        pairs = facing.select(F.col("a.doc").alias("doc"), F.col("b.doc").alias("other")).distinct()
+        if compared is not None:
+            pairs = pairs.join(compared, ["doc", "other"], "left_anti")
+        new = (pairs.join(sets.withColumnRenamed("shingles", "own_text"), "doc")
+               .join(sets.select(F.col("doc").alias("other"), F.col("shingles").alias("other_text")), "other")
+               .select("doc", "other", _compare("own_text", "other_text").alias("passages")).select("doc", "other", "passages.*").checkpoint())
+        compared = new if compared is None else compared.union(new)
+        if turn == TURNS:
+            break
+        within = lambda passages, at: F.exists(passages, lambda p: (p["start"] <= at) & (at + SPAN_WORDS <= p["end"]))
+        shared = (facing.join(compared.where("size(own) + size(theirs) > 0"), (F.col("a.doc") == F.col("doc")) & (F.col("b.doc") == F.col("other")))
+                  .select("key", F.explode(F.array(F.struct(F.col("a.doc").alias("doc"), within("own", F.col("a.at")).alias("found")),
+                                                   F.struct(F.col("b.doc").alias("doc"), within("theirs", F.col("b.at")).alias("found")))).alias("s"))
+                  .where("s.found").select("key", "s.doc"))
+        done = shared.union(chosen.select("key", "o.doc")).distinct()
+        left = left.join(done, ["key", "doc"], "left_anti").checkpoint()
+        if left.isEmpty():
+            break
     return (compared.where("size(own) + size(theirs) > 0")
             .select(F.expr("if(size(own) > 0, doc, other)").alias("doc_id"), F.expr("if(size(own) > 0, other, doc)").alias("other_id"),
                     F.expr("if(size(own) > 0, own, theirs)").alias("passages")))

@@ -141,6 +141,24 @@ def test_passages_with_a_changed_word(spark):
     assert found_in(spark, rows)[0] == want
 
 
+def test_passages_beside_documents_with_a_part(spark):
+    """Made-up texts: documents with smaller ids hold only the first or last words of what two others share."""
+    rng, rows, pairs = random.Random(6), [], []
+    some = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    for case in range(60):
+        passage, first = some(51 + case % 10), 10 * case
+        parts = [passage[:43], passage[-43:], passage[4:-4], passage[:30], passage[-30:]][:case % 6] + [passage, passage]
+        rows += [(first + i, " ".join(some(20) + part + some(20))) for i, part in enumerate(parts)]
+        pairs.append((first + len(parts) - 2, first + len(parts) - 1))
+    found, covered = found_in(spark, rows)
+    texts = dict(rows)
+    for a, b in pairs:
+        assert any(a in pair for pair in found) and any(b in pair for pair in found)
+        # The larger parts can themselves be long enough to count as a repeated passage.
+        assert frozenset([a, b]) in found or all(any(d in pair for pair in found) for d in (a, b)), texts[a]
+    assert len(found) >= len(pairs)
+
+
 def test_pipeline(spark, corpus):
     import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -2,7 +2,7 @@
 
 Three patterns find assigned credentials, cloud access keys and long hex
 strings.  Besides these, every value that stands in a credential context
-(`pwd = …`, `bearer …`) gets a guess cost: the cheapest way to write it as
+(`DB_PWD = …`, `bearer …`) gets a guess cost: the cheapest way to write it as
 dictionary words, dates, repeated characters, keyboard walks and brute-force
 spans, found by dynamic programming.  Values that cost enough are secrets too.
 """
@@ -21,12 +21,17 @@ ASSIGN = re.compile(
     rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]{32,}")
-#: Other places where a credential stands, with the value as the last group.
+#: All places where a credential stands, with the whole value as the last group.  Names may have more parts: DB_PWD, secretKey.
 CONTEXT = re.compile(
-    rb"""\b(?:(?:pwd|passphrase|passcode|credentials?|private_?key|access_?key|auth)["']?\x20*[:=]\x20*|bearer\x20+)["']?([^\s"'<>]{6,})""",
-    re.IGNORECASE)
-_CONTEXT_WORDS = (b"pwd", b"passphrase", b"passcode", b"credential", b"private", b"access", b"auth", b"bearer")
+    rb"""(?:(?:password|passwd|secret|token|api[_-]?key
+              |(?:(?<![a-z0-9])|(?-i:(?<=[a-z0-9])(?=[A-Z])))
+               (?:pwd|passphrase|passcode|credentials?|private[_-]?key|access[_-]?key|auth))
+            (?:(?:[_0-9-]|(?-i:(?<=[a-z])[A-Z]))[a-z0-9_-]{0,100})?
+            ["']?\x20*[:=]\x20*
+          |\bbearer\x20+)
+         ["']?([^\s"'<>]{6,})""", re.IGNORECASE | re.VERBOSE)
 _ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"api")
+_CONTEXT_WORDS = _ASSIGN_WORDS + (b"pwd", b"passphrase", b"passcode", b"credential", b"private", b"access", b"auth", b"bearer")
 KINDS = ("assign", "access", "hex", "guess")
 
 #: log2 of the guesses from which on a value counts as a secret.
@@ -101,7 +106,9 @@ def find_secrets(text: bytes | None) -> dict:
     base = len(found)
     if any(word in low for word in _CONTEXT_WORDS):
         for m in CONTEXT.finditer(text):
-            taken = any(start < m.end(1) and m.start(1) < end for _, start, end, _ in found[:base])
+            # A known format may end within a value; punctuation after the value is no part of it.
+            upto = m.start(1) + len(m[1].rstrip(b",;:.)]}"))
+            taken = any(start <= m.start(1) and upto <= end for _, start, end, _ in found[:base])
             if not taken and guess_cost(m[1].decode("utf-8", "replace")) >= LEAST_COST:
                 found.append(("guess", m.start(1), m.end(1), m[1]))
     found.sort(key=lambda x: (x[1], KINDS.index(x[0])))

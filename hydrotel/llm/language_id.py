@@ -55,15 +55,17 @@ def _gram_shares(text: bytes | None) -> dict:
 
 
 def train_language_model(labelled: DataFrame, sample_rows: int = 3000, epochs: int = 6) -> LanguageModel:
-    """Learns from `text` and `lang` of at most `sample_rows` rows, those with the lowest hash of the text.
+    """Learns from `text` and `lang` of at most `sample_rows` different texts, those with the lowest hash.
 
+    Copies of a text in the same language count once, so that they leave room for others.
     Rows whose text or language is null teach nothing.  Only n-gram shares of the
     sampled texts reach the driver, at most BUCKETS numbers a text.  Without any
     usable row the model knows no language and calls every text undetermined.
     """
     gram_shares = text_function(SHARES, lambda: lambda texts: pa.array([_gram_shares(t) for t in texts], SHARES))
-    rows = (labelled.where("text is not null and lang is not null")
-            .select("text", "lang").withColumn("at", F.xxhash64("text")).orderBy("at", "lang").limit(sample_rows)
+    usable = labelled.where("text is not null and lang is not null").select("text", "lang", F.xxhash64("text").alias("at"))
+    sampled = usable.select("at", "lang").distinct().orderBy("at", "lang").limit(sample_rows)
+    rows = (usable.join(F.broadcast(sampled), ["at", "lang"]).dropDuplicates(["at", "lang"])
             .select("at", "lang", gram_shares(F.col("text")).alias("grams")).collect())
     rows = sorted(rows, key=lambda r: (r["at"], r["lang"]))
     languages = sorted({r["lang"] for r in rows})

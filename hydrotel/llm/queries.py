@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import byte_bpe, decontamination, language_id, licenses, line_dedup, near_duplicates as near_dup, quality, repeated_passages as passages, secrets
+from . import byte_bpe, decontamination, language_id, licenses, line_dedup, near_duplicates as near_dup, quality, repeated_passages as passages, secrets, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +89,12 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     items = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         _sha256(items).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in eight shards with equal numbers of documents, in random order."""
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shuffle_into_shards(docs).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

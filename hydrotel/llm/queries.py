@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from . import byte_bpe, decontamination, language_id, licenses, line_dedup, near_duplicates as near_dup, quality, repeated_passages as passages, secrets, sharding
+from . import byte_bpe, decontamination, language_id, licenses, line_dedup, near_duplicates as near_dup, quality, repeated_passages as passages, secrets, sharding, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +98,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"))
     return sharding.shuffle_into_shards(docs).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's coordinates along the first principal components, each with variance 1."""
+    vectors = whitening.whole_steps(_table(spark, folder, "embeddings").select("vec_id", "embedding")).select("vec_id", "x")
+    model = whitening.fit_whitening(vectors)
+    explained = F.array(*[F.lit(float(v / model.trace)) for v in model.variances]).cast("array<double>")
+    return (whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))

@@ -20,17 +20,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrotel.functions import signals as sig
+from hydrotel.operators.ordering import is_start, is_stop
 from hydrotel.operators.rainflow import count_cycles
 from hydrotel.operators.samples import KEY, ORDER, day_samples
 from hydrotel.schema import CYCLES, DELTA_K_THRESHOLDS, FS_HZ
 
-def force_series(samples: DataFrame) -> DataFrame:
-    """Day samples reduced to what the count needs: key, order and force."""
-    return day_samples(samples).select(*KEY, *ORDER, sig.hydraulic_force().alias("force"))
+def force_series(samples: DataFrame, *carried: str) -> DataFrame:
+    """Day samples reduced to what the count needs: key, order and force, and columns to carry along."""
+    return day_samples(samples).select(*KEY, *ORDER, sig.hydraulic_force().alias("force"), *carried)
 
 
-def turning_point_rows(samples: DataFrame) -> DataFrame:
-    """Reversal points of each unit-day's force: (unit, day, idx, force).
+def turning_point_rows(samples: DataFrame, *carried: str) -> DataFrame:
+    """Reversal points of each unit-day's force: (unit, day, idx, force), and the columns ``carried``.
 
     Samples are numbered from 0 in (Time, recording, seq) order; null and
     NaN forces are then skipped.  Runs of equal values collapse to their
@@ -44,7 +45,7 @@ def turning_point_rows(samples: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy(*KEY).orderBy(*ORDER)
     f = F.col("_f")
-    rows = (force_series(samples)
+    rows = (force_series(samples, *carried)
             .withColumn("_f", sig.finite_or_null("force"))
             .withColumn("_rn", F.row_number().over(w))
             .withColumn("_pf", F.last("_f", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))))
@@ -52,7 +53,7 @@ def turning_point_rows(samples: DataFrame) -> DataFrame:
                  .withColumn("_nx", F.lead("_f").over(w)))
     prev, nxt = F.col("_pf"), F.col("_nx")
     keep = prev.isNull() | nxt.isNull() | (F.signum(f - prev) * F.signum(nxt - f) < 0)
-    return collapsed.where(keep).select(*KEY, (F.col("_rn") - 1).cast("long").alias("idx"), f.alias("force"))
+    return collapsed.where(keep).select(*KEY, (F.col("_rn") - 1).cast("long").alias("idx"), f.alias("force"), *carried)
 
 
 def _cycles_of_day(fs: float):
@@ -185,3 +186,37 @@ def monthly_fatigue_summary(days: DataFrame, cycles: DataFrame, thresholds=DELTA
         F.sum("n_10_5").cast("long").alias("n_10_5"),
         F.sum("n_7").cast("long").alias("n_7"),
     )
+
+
+TRANSITION, RUNNING, STOPPED = "transition", "running", "stopped"
+PHASE_CYCLES = "unit string, phase string, Ciclos double, Rango double"
+
+
+def _phases_of_day(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("idx", kind="mergesort")
+    force, moves = pdf["force"].to_numpy(dtype=float), pdf["moves"].to_numpy()
+    c, a, b = count_cycles(pdf["idx"].to_numpy(), force)
+    steady = np.where(pdf["is_on"].to_numpy(dtype=bool)[a], RUNNING, STOPPED)
+    return pd.DataFrame({"unit": pdf["unit"].iloc[0], "phase": np.where(moves[b] > moves[a], TRANSITION, steady),
+                         "Ciclos": c, "Rango": np.abs(force[a] - force[b])})
+
+
+def fatigue_by_operation(samples: DataFrame, thresholds=DELTA_K_THRESHOLDS) -> DataFrame:
+    """Per unit and phase: cycle rows, and summed cycles whose range reaches each threshold.
+
+    A cycle belongs to a transition if the unit starts or stops between its two ends,
+    up to the later one.  Otherwise it is running or stopped, as it was at the earlier
+    end.  Every reversal point carries how often the unit had started or stopped that
+    day so far, so the numbers at a cycle's ends tell whether anything lies between.
+    """
+    day = Window.partitionBy(*KEY).orderBy(*ORDER)
+    before, now = F.lag("_signal").over(day), F.col("_signal")
+    moved = F.coalesce(is_start(before, now) | is_stop(before, now), F.lit(False))
+    rows = (day_samples(samples).withColumn("_signal", sig.finite_or_null("Frecuencia"))
+            .withColumn("_moved", moved.cast("int"))
+            .withColumn("moves", F.sum("_moved").over(day.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("is_on", F.coalesce(now > 0, F.lit(False))))
+    cycles = turning_point_rows(rows, "moves", "is_on").groupBy(*KEY).applyInPandas(_phases_of_day, PHASE_CYCLES)
+    reaching = [F.sum(F.when(F.col("Rango") >= t, F.col("Ciclos")).otherwise(0.0)).alias(f"cycles_{t:g}".replace(".", "_"))
+                for t in thresholds]
+    return cycles.groupBy("unit", "phase").agg(F.count(F.lit(1)).alias("n_rows"), *reaching)

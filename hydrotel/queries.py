@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from hydrotel.operators import fatigue as fat
 from hydrotel.operators import ledger as led
+from hydrotel.operators import lineage
+from hydrotel.operators import load_spectrum as load
 from hydrotel.operators import operations as ops
 from hydrotel.operators import quality
 from hydrotel.operators import signals as sg
@@ -231,6 +233,16 @@ def cycle_peak_k_factor(spark: SparkSession, folder: str) -> DataFrame:
     return fat.cycle_peak_k_factor(fat.rainflow_cycles(_samples(spark, folder)))
 
 
+def unit_load_spectrum(spark: SparkSession, folder: str) -> DataFrame:
+    """Cycles over each unit's whole history, by range and mean class."""
+    return load.unit_load_spectrum(_usable_samples(spark, folder))
+
+
+def fatigue_by_operation(spark: SparkSession, folder: str) -> DataFrame:
+    """Cycles of each unit during starts and stops, in steady running and at standstill."""
+    return fat.fatigue_by_operation(_usable_samples(spark, folder))
+
+
 # -- archive listing -------------------------------------------------------------
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -323,6 +335,12 @@ def ledger_store(spark: SparkSession, folder: str) -> DataFrame:
     return led.load_ledger(spark, path)
 
 
+def archive_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What every uploaded archive led to, and which ledger days and reports are missing or out of date."""
+    return lineage.archive_outcomes(_archives(spark, folder), _recordings(spark, folder), _samples(spark, folder),
+                                    read_table(spark, folder, "report_files"), read_table(spark, folder, "ledger_entries"))
+
+
 # -- quarantine and run summary ------------------------------------------------------
 
 def quarantine_inputs(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,10 @@ K_CURVE_K: tuple[float, ...] = (2.3310, 2.4703, 3.5059, 7.0554, 14.9381, 27.5506
 # Ledger cursor keys written by the two operator front ends.
 CURSOR_KEYS = ("last_processed_file", "ultimo_archivo")
 
+# Widths of the range and mean classes of a load spectrum.
+RANGE_CLASS_KN = 3.5
+MEAN_CLASS_KN = 10.0
+
 # File name suffixes.
 MATRIX_SUFFIX = ".mat"
 REPORT_SUFFIX = ".xlsx"

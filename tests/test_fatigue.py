@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -6,7 +8,8 @@ from hypothesis import strategies as st
 from hydrotel import queries as q
 from hydrotel.operators.rainflow import count_cycles, cycle_table, turning_points
 from tests import brute
-from tests.compare import assert_same_rows
+from tests.brute import A_A, A_C, astm, reversals
+from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
 
 
@@ -170,3 +173,30 @@ def test_jvm_turning_points_match_the_kernel(spark, values):
     got = fat.turning_points_of(df).orderBy("idx").collect()
     assert [r.idx for r in got] == ti.tolist()
     assert [r.force for r in got] == tv.tolist()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_phase_of_each_cycle(spark, scale):
+    """Cycles by phase, each compared with every start and stop of its day."""
+    folder = data_dir(scale)
+    _, rows = duckdb_rows(
+        f"SELECT unit, CAST(recorded_at - INTERVAL 3 HOUR AS DATE), Frecuencia, (Pres_Cerr_Alab * {A_C} - Pres_Abr_Alab * {A_A}) * 20.0 "
+        "FROM sensor_samples WHERE recorded_at IS NOT NULL AND recording_id IN (SELECT recording_id FROM recordings "
+        "WHERE len(list_distinct(channel_lengths)) <= 1 AND time_channel IS NOT NULL) "
+        "ORDER BY unit, recorded_at, recording_id, seq", folder)
+    days = {}
+    for unit, day, signal, force in rows:
+        days.setdefault((unit, day), []).append((signal, force))
+    want = {}
+    for (unit, _), samples in days.items():
+        signal = [math.nan if s is None else s for s, _ in samples]
+        moves = [k for k in range(1, len(signal)) if (signal[k - 1] == 0 and signal[k] > 0) or (signal[k - 1] > 0 and signal[k] == 0)]
+        series = [(i, f) for i, (_, f) in enumerate(samples) if f is not None and not math.isnan(f)]
+        for count, rng, _, ti, ts in astm(reversals(series), fs=1.0):
+            phase = "transition" if any(ti < k <= ts for k in moves) else "running" if signal[int(ti)] > 0 else "stopped"
+            row = want.setdefault((unit, phase), [0, 0.0, 0.0, 0.0])
+            row[0] += 1
+            for n, limit in enumerate((14, 10.5, 7), 1):
+                row[n] += count * (rng >= limit)
+    found = {(r.unit, r.phase): list(r[2:]) for r in q.fatigue_by_operation(spark, folder).collect()}
+    assert found == want and {phase for _, phase in want} == {"transition", "running", "stopped"}

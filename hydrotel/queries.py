@@ -26,6 +26,7 @@ from hydrotel.plans import carry_over as co
 from hydrotel.plans import fatigue_job as fj
 from hydrotel.plans import ingest as ingest_plan
 from hydrotel.plans import ledger_job as lj
+from hydrotel.plans import merged_sources as ms
 from hydrotel.plans import run as run_plan
 from hydrotel.schema import MATRIX_SUFFIX
 from hydrotel.session import ensure_checkpoint_dir, new_run_dir
@@ -432,6 +433,12 @@ def daily_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
     return lj.ledger_job(_usable_samples(spark, folder), _ledger(spark, folder), path)
 
 
+def merged_sources_daily_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Merges recordings and legacy CSV exports into their days, stores them and returns each day's results."""
+    return ms.merged_sources_job(_recordings(spark, folder), _samples(spark, folder), _lines(spark, folder),
+                                 root or new_run_dir(spark, "merged_sources"))
+
+
 def archives_to_reports_run(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """One run of every stage, from the archive listing to reports and ledger; one row per stage.
 

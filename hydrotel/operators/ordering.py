@@ -67,20 +67,13 @@ def is_stop(prev: Column, cur: Column) -> Column:
     return (prev > 0) & (cur == 0)
 
 
-def block_transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                      blocks: Sequence[str] = (BLOCK,), row_cols: Sequence[str] = (),
-                      present: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Starts and stops of ``value`` between consecutive rows of each key group.
+def block_summaries(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                    blocks: Sequence[str] = (BLOCK,), row_cols: Sequence[str] = (),
+                    present: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Starts and stops of ``value`` between consecutive rows of the same block.
 
-    ``value`` must already be null for values that compare as neither 0
-    nor above 0 (NaN in particular), so they break a transition.
-
-    Returns ``(inside, blocks)``.  ``inside`` holds the rows whose previous
-    row lies in the same block, with ``_prev`` and the ``_start``/``_stop``
-    flags.  ``blocks`` holds one row per (key, block) with the in-block
-    counts, the first and last value, the identity of the first row (the
-    ``row_cols``), the count of non-null ``present`` values, and the flags of the transition into the block's first
-    row from the last row of the previous block.
+    Returns the rows, with their ``_start`` and ``_stop`` flags, and one summary row
+    per (key, block).  A summary depends on its own block's rows only.
     """
     part = [*keys, *blocks]
     w = Window.partitionBy(*part).orderBy(*order)
@@ -90,7 +83,7 @@ def block_transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
               .withColumn("_stop", is_stop(F.col("_prev"), v)))
     o = _order_struct(order)
     first_row = F.min_by(F.struct(*[F.col(c) for c in row_cols]), o) if row_cols else F.lit(None)
-    summary = inside.groupBy(*part).agg(
+    return inside, inside.groupBy(*part).agg(
         F.count_if(F.col("_start")).alias("_starts_in"),
         F.count_if(F.col("_stop")).alias("_stops_in"),
         F.min_by(v, o).alias("_first_v"),
@@ -101,24 +94,39 @@ def block_transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         F.min(F.col(order[0])).alias("_min_t"),
         F.max(F.col(order[0])).alias("_max_t"),
     )
+
+
+def between_blocks(summary: DataFrame, keys: Sequence[str], blocks: Sequence[str] = (BLOCK,)) -> DataFrame:
+    """Adds the flags of the transition into each block's first row from the last row before it."""
     wb = Window.partitionBy(*keys).orderBy(*blocks)
-    summary = (summary.withColumn("_prev_last", F.lag("_last_v").over(wb))
-               .withColumn("_b_start", F.coalesce(is_start(F.col("_prev_last"), F.col("_first_v")), F.lit(False)))
-               .withColumn("_b_stop", F.coalesce(is_stop(F.col("_prev_last"), F.col("_first_v")), F.lit(False))))
-    return inside, summary
+    return (summary.withColumn("_prev_last", F.lag("_last_v").over(wb))
+            .withColumn("_b_start", F.coalesce(is_start(F.col("_prev_last"), F.col("_first_v")), F.lit(False)))
+            .withColumn("_b_stop", F.coalesce(is_stop(F.col("_prev_last"), F.col("_first_v")), F.lit(False))))
 
 
-def transition_counts(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-                      present: str | None = None, blocks: Sequence[str] = (BLOCK,)) -> DataFrame:
-    """Per key group: starts, stops, first and last value, present-value count,
-    row count and the least and greatest value of the first order column.
+def block_transitions(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                      blocks: Sequence[str] = (BLOCK,), row_cols: Sequence[str] = (),
+                      present: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Starts and stops of ``value`` between consecutive rows of each key group.
 
-    ``present`` names a column counted for non-null values (NaN counts as a
-    value); it tells whether a signal was recorded at all that day.
+    ``value`` must already be null for values that compare as neither 0
+    nor above 0 (NaN in particular), so they break a transition.
+
+    Returns ``(inside, blocks)``.  ``inside`` holds the rows whose previous
+    row lies in the same block, with ``_prev`` and the ``_start``/``_stop``
+    flags.  ``blocks`` holds one row per (key, block) with the in-block
+    counts, the first and last value, the identity of the first row (the
+    ``row_cols``), the count of non-null ``present`` values, and the flags of
+    the transition into the block's first row from the last row of the previous block.
     """
-    _, summary = block_transitions(df, keys, order, value, blocks, present=present)
+    inside, summary = block_summaries(df, keys, order, value, blocks, row_cols, present)
+    return inside, between_blocks(summary, keys, blocks)
+
+
+def combine_blocks(summary: DataFrame, keys: Sequence[str], blocks: Sequence[str] = (BLOCK,)) -> DataFrame:
+    """Per key group, from the summaries of all its blocks: what :func:`transition_counts` returns."""
     b = _order_struct(blocks)
-    return summary.groupBy(*keys).agg(
+    return between_blocks(summary, keys, blocks).groupBy(*keys).agg(
         (F.sum("_starts_in") + F.count_if(F.col("_b_start"))).alias("starts"),
         (F.sum("_stops_in") + F.count_if(F.col("_b_stop"))).alias("stops"),
         F.min_by("_first_v", b).alias("first_value"),
@@ -128,3 +136,14 @@ def transition_counts(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         F.min("_min_t").alias("first_time"),
         F.max("_max_t").alias("last_time"),
     )
+
+
+def transition_counts(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                      present: str | None = None, blocks: Sequence[str] = (BLOCK,)) -> DataFrame:
+    """Per key group: starts, stops, first and last value, present-value count,
+    row count and the least and greatest value of the first order column.
+
+    ``present`` names a column counted for non-null values (NaN counts as a
+    value); it tells whether a signal was recorded at all that day.
+    """
+    return combine_blocks(block_summaries(df, keys, order, value, blocks, present=present)[1], keys, blocks)

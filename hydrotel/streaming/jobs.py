@@ -12,14 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from hydrotel.functions.clock import matrix_file_name, reaches_cutoff
+from hydrotel.functions.signals import finite_or_null
 from hydrotel.operators import fatigue as fat
-from hydrotel.operators.operations import daily_start_stop
-from hydrotel.operators.samples import KEY, day_samples, pruning_keys
+from hydrotel.operators.operations import signal_blocks, start_stop_results
+from hydrotel.operators.ordering import BLOCK, block_summaries, combine_blocks
+from hydrotel.operators.samples import KEY, ORDER, day_samples, pruning_keys
 from hydrotel.plans.ingest import DAY_SAMPLE_COLUMNS, ingest, read_day_samples
 from hydrotel.schema import DAY_CUTOFF, DELTA_K_THRESHOLDS
 from hydrotel.session import ensure_checkpoint_dir
+from hydrotel.sinks.files import save_table
 from hydrotel.sources.archives import listed_archives
 from hydrotel.streaming.versioned import BATCH, latest, read_versions, run_until_caught_up, write_version
 
@@ -94,19 +98,77 @@ def _stored_rows_of(spark: SparkSession, path: str, schema: T.StructType, touche
     return stored.join(pruning_keys(touched), list(KEY), "left_semi")
 
 
-def refresh_daily_results(batch: DataFrame, batch_id: int, root: str, schema: T.StructType,
-                          signal: str = "Frecuencia") -> None:
-    """One micro-batch of :func:`daily_results_stream`: store its rows, recount the days it touched.
+SIGNAL_ROWS = T.StructType([
+    T.StructField("unit", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("Time", T.TimestampNTZType()),
+    T.StructField("recording_id", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("signal", T.DoubleType()),
+    T.StructField(BLOCK, T.IntegerType()),
+    T.StructField(BATCH, T.LongType()),
+])
+
+BLOCK_COUNTS = T.StructType([
+    T.StructField("unit", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField(BLOCK, T.IntegerType()),
+    *[T.StructField(name, kind) for kind, names in (
+        (T.LongType(), ("_starts_in", "_stops_in", "_present", "_n")), (T.DoubleType(), ("_first_v", "_last_v")),
+        (T.TimestampNTZType(), ("_min_t", "_max_t"))) for name in names],
+])
+
 
-    Running it again with the same ``batch_id`` rewrites the same partitions,
-    so a replayed batch leaves the tables as one run does.
+def store_signal(batch: DataFrame, batch_id: int, path: str, signal: str) -> DataFrame:
+    """Add one signal of a micro-batch's rows to the stored ones; returns the minute blocks it touched.
+
+    Files are sorted by block, so that reading a few blocks of a day skips the
+    other pages of its files.  A replayed batch overwrites its own rows only.
+    """
+    rows = signal_blocks(batch, signal).withColumnRenamed(signal, "signal").withColumn(BATCH, F.lit(batch_id).cast("long"))
+    (rows.select(*SIGNAL_ROWS.fieldNames()).hint("rebalance", *KEY).sortWithinPartitions(*KEY, BLOCK)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*KEY, BATCH).parquet(path))
+    return rows.select(*KEY, BLOCK).distinct().checkpoint()
+
+
+def rows_of_blocks(spark: SparkSession, path: str, touched: DataFrame) -> DataFrame:
+    """The stored rows of the touched blocks.
+
+    Other days' partitions are pruned, and so are pages outside the span of
+    touched blocks.  For a few late rows that span is a few minutes.
+    """
+    low, high = touched.agg(F.min(BLOCK), F.max(BLOCK)).first()
+    stored = spark.read.schema(SIGNAL_ROWS).parquet(path).where(F.col(BLOCK).between(low, high))
+    days = pruning_keys(touched).distinct()
+    return stored.join(days, list(KEY), "left_semi").join(touched, [*KEY, BLOCK], "left_semi")
+
+
+def refresh_daily_results(batch: DataFrame, batch_id: int, root: str, signal: str = "Frecuencia") -> None:
+    """One micro-batch of :func:`daily_results_stream`: recount the minute blocks that its rows touch.
+
+    A day's result is put together from the stored summaries of its blocks, so a
+    late row costs its own block's rows and one summary for each minute of its
+    day.  Summaries always follow from all stored rows of a block: running a batch
+    again leaves the tables as one run does.
     """
     spark = batch.sparkSession
-    store, results = f"{root}/samples", f"{root}/results"
-    touched = _store_batch(batch, store, batch_id).checkpoint()
-    d = daily_start_stop(_stored_rows_of(spark, store, schema, touched).drop(BATCH), signal)
-    write_version(d.select(*KEY, "starts", "stops", "total", "first_state", "last_state",
-                           matrix_file_name("day", "unit").alias("file_name")), results, batch_id)
+    rows_path, blocks_path = f"{root}/signal", f"{root}/blocks"
+    touched = store_signal(batch, batch_id, rows_path, signal)
+    if touched.isEmpty():
+        return
+    rows = rows_of_blocks(spark, rows_path, touched).withColumn("_v", finite_or_null("signal"))
+    fresh = block_summaries(rows, KEY, ORDER, "_v", present="signal")[1].select(*BLOCK_COUNTS.fieldNames())
+    days = pruning_keys(touched).distinct()
+    try:
+        stored = spark.read.schema(BLOCK_COUNTS).parquet(blocks_path)
+    except AnalysisException:
+        stored = spark.createDataFrame([], BLOCK_COUNTS)
+    kept = stored.join(days, list(KEY), "left_semi").join(touched, [*KEY, BLOCK], "left_anti")
+    blocks = fresh.unionByName(kept).checkpoint()
+    save_table(blocks, blocks_path, KEY)
+    results = start_stop_results(combine_blocks(blocks, KEY))
+    write_version(results.select(*KEY, "starts", "stops", "total", "first_state", "last_state",
+                                 matrix_file_name("day", "unit").alias("file_name")), f"{root}/results", batch_id)
 
 
 def daily_results(spark: SparkSession, root: str) -> DataFrame:
@@ -115,12 +177,11 @@ def daily_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_results_stream(samples: DataFrame, root: str, signal: str = "Frecuencia") -> DataFrame:
-    """Daily start/stop results, recomputed over all of a day's rows whenever new rows reach it."""
+    """Daily start/stop results, kept current as rows reach a day in any order."""
     spark = samples.sparkSession
-    schema = samples.schema
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        refresh_daily_results(batch, batch_id, root, schema, signal)
+        refresh_daily_results(batch, batch_id, root, signal)
 
     ensure_checkpoint_dir(spark)
     run_until_caught_up(samples, f"{root}/_checkpoint", refresh)

@@ -126,12 +126,12 @@ def test_a_replayed_batch_leaves_the_same_tables(spark):
     early = samples.where(first_half)
     late = samples.where(~first_half)
     root = tempfile.mkdtemp(prefix="replay-", dir="/tmp")
-    jobs.refresh_daily_results(early, 0, root, samples.schema)
-    jobs.refresh_daily_results(late, 1, root, samples.schema)
+    jobs.refresh_daily_results(early, 0, root)
+    jobs.refresh_daily_results(late, 1, root)
     once = _rows(jobs.daily_results(spark, root), ["unit", "day", "starts", "stops", "first_state", "last_state"])
-    jobs.refresh_daily_results(late, 1, root, samples.schema)
-    jobs.refresh_daily_results(early, 0, root, samples.schema)
-    jobs.refresh_daily_results(late, 1, root, samples.schema)
+    jobs.refresh_daily_results(late, 1, root)
+    jobs.refresh_daily_results(early, 0, root)
+    jobs.refresh_daily_results(late, 1, root)
     again = jobs.daily_results(spark, root)
     cols = ["unit", "day", "starts", "stops", "first_state", "last_state"]
     assert_same_rows(again.select(*cols), cols, once)
@@ -169,3 +169,21 @@ def test_a_replayed_batch_leaves_the_same_fatigue_counts(spark):
     want = fat.threshold_counts(fat.days_with_samples(samples), fat.rainflow_cycles(samples), measure="Rango")
     cols = ["unit", "day", "threshold", "n_cycles", "is_placeholder"]
     assert_same_rows(got.select(*cols), cols, _rows(want, cols))
+
+
+def test_a_late_row_reads_only_its_blocks(spark):
+    """One late row: only its minute's stored rows are counted again, and other pages and days are skipped."""
+    ensure_checkpoint_dir(spark)
+    samples = _all_samples(spark)
+    late_row = samples.where("recorded_at is not null and Frecuencia > 0").orderBy("recorded_at", "recording_id", "seq").limit(1)
+    root = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    jobs.refresh_daily_results(samples, 0, root)
+    touched = jobs.store_signal(late_row, 1, f"{root}/signal", "Frecuencia")
+    assert touched.count() == 1
+    rows = jobs.rows_of_blocks(spark, f"{root}/signal", touched)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(_block" in plan and "dynamicpruning" in plan
+    assert 1 < rows.count() <= 1300 and rows.select("unit", "day", "_block").distinct().count() == 1
+    jobs.refresh_daily_results(late_row, 1, root)
+    cols = ["unit", "day", "starts", "stops", "total", "first_state", "last_state"]
+    assert_same_rows(jobs.daily_results(spark, root).select(*cols), cols, _rows(ops.daily_start_stop(samples.unionByName(late_row)), cols))

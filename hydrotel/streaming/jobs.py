@@ -227,27 +227,31 @@ def fatigue_results_stream(samples: DataFrame, root: str, thresholds=DELTA_K_THR
 
 # -- archive ingest ------------------------------------------------------------------
 
-TAKEN = T.StructType([T.StructField("archive_id", T.LongType())])
+TAKEN = T.StructType([T.StructField("archive_id", T.LongType()), T.StructField("recording_id", T.LongType())])
 
 
 def ingest_new_archives(batch: DataFrame, batch_id: int, recordings: DataFrame, samples: DataFrame,
                         root: str) -> None:
-    """One micro-batch of :func:`archive_stream_ingest`: ingest the archives not taken by earlier batches.
+    """One micro-batch of :func:`archive_stream_ingest`: ingest listed archives with recordings not taken yet.
 
-    Archives taken by this same batch id do not count as earlier, so a
-    replayed batch re-ingests the same archives into the same partitions.
+    Archives of earlier batches count too, if more of their recordings were decoded
+    since.  Recordings taken by this same batch id do not count as taken, so a
+    replayed batch writes the same run of the day table again.
     """
     spark = samples.sparkSession
-    taken_path = f"{root}/taken"
-    earlier = read_versions(spark, taken_path, TAKEN).where(F.col(BATCH) != batch_id).select("archive_id")
-    new = listed_archives(batch).join(earlier, "archive_id", "left_anti").checkpoint()
-    ingest(recordings, new, samples, f"{root}/days", new.select("archive_id"))
-    write_version(new.select("archive_id"), taken_path, batch_id)
+    listing = listed_archives(batch)
+    write_version(listing, f"{root}/listed", batch_id)
+    listed = read_versions(spark, f"{root}/listed", listing.schema).drop(BATCH).dropDuplicates(["archive_id"])
+    earlier = read_versions(spark, f"{root}/taken", TAKEN).where(F.col(BATCH) != batch_id)
+    new = (recordings.join(listed, "archive_id", "left_semi").select(*TAKEN.fieldNames())
+           .join(earlier, TAKEN.fieldNames(), "left_anti").checkpoint())
+    ingest(recordings, listed, samples, f"{root}/days", new, run=batch_id)
+    write_version(new, f"{root}/taken", batch_id)
 
 
 def stream_day_table(spark: SparkSession, root: str) -> DataFrame:
     """The day table an archive stream has built under ``root``."""
-    days = read_day_samples(spark, f"{root}/days/samples")
+    days = read_day_samples(spark, f"{root}/days")
     return days.select(*[c for c in DAY_SAMPLE_COLUMNS if c != "extra"])
 
 
@@ -255,7 +259,7 @@ def archive_stream_ingest(archives: DataFrame, recordings: DataFrame, samples: D
     """Ingest each newly listed archive once, as listings arrive; returns the day table.
 
     ``archives`` is the listing as a stream; ``recordings`` and ``samples``
-    are the decoded data to draw from.  Archives already taken in earlier
+    are the decoded data to draw from.  Recordings already taken in earlier
     batches are skipped, so a listing seen twice is ingested once, and a
     replayed batch re-ingests the same archives into the same partitions.
     """

@@ -25,6 +25,7 @@ READ_ONLY = [
     q.csv_exports_to_day_samples, q.csv_file_profiles, q.rejected_csv_files,
     q.csv_missing_channels, q.union_recordings, q.pending_counts, q.pending_reports, q.append_ledger,
     q.refresh_ledger_days, q.quarantine_inputs, q.run_summary, q.time_gaps,
+    q.unit_load_spectrum, q.fatigue_by_operation, q.archive_outcomes,
 ]
 
 
@@ -51,7 +52,7 @@ def test_pending_days_prune_the_stored_day_table(spark):
 
     root = tempfile.mkdtemp(prefix="pruning-", dir="/tmp")
     result = ingest_plan.ingest(read("recordings"), read("upload_archives"), read("sensor_samples"), root)
-    stored = ingest_plan.read_day_samples(spark, result.samples_path)
+    stored = ingest_plan.read_day_samples(spark, result.root)
     days = save_table(pending_reports(stored, read("report_files")).select("unit", "day"), root + "/days")
     plan = restrict_to_days(stored, days)._jdf.queryExecution().executedPlan().toString()
     assert "dynamicpruning" in plan

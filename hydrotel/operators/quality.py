@@ -145,16 +145,20 @@ def consolidate_days(samples: DataFrame) -> DataFrame:
 
 def quarantine_recordings(recordings: DataFrame, samples: DataFrame) -> DataFrame:
     """Recordings that must not be used, one row each with stage, source and reason."""
-    v = validate_recordings(recordings, samples).where(~F.col("ok"))
-    return v.select(F.lit("recording").alias("stage"), F.col("recording_id").cast("string").alias("source"),
-                    F.col("reason"))
+    return rejected_recordings(validate_recordings(recordings, samples))
+
+
+def rejected_recordings(checks: DataFrame) -> DataFrame:
+    """The bad recordings among those checked by :func:`validate_recordings`."""
+    return checks.where(~F.col("ok")).select(F.lit("recording").alias("stage"), F.col("recording_id").cast("string").alias("source"),
+                                             F.col("reason"))
 
 
 def run_summary(failures: DataFrame, inputs: DataFrame) -> DataFrame:
     """Per stage: inputs, failures and the failed inputs sorted as text.
 
     ``inputs`` has one row per (stage, source) considered; ``failures`` one
-    row per (stage, source) that failed.  The failure list is file-level
+    row per (stage, source) that failed.  A null source stands for a stage without inputs.  The failure list is file-level
     metadata, not samples.
     """
     n_in = inputs.groupBy("stage").agg(F.countDistinct("source").alias("n_inputs"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrotel.functions import signals as sig
@@ -10,7 +10,7 @@ from hydrotel.functions.channels import channel_at, channel_matrix
 from hydrotel.functions.clock import day_from_file_name, epoch_seconds, matrix_file_name, report_file_name, unit_from_file_name
 from hydrotel.operators.ordering import positions, with_time_block
 from hydrotel.operators.samples import KEY, ORDER, day_samples, distinct_samples, with_plant_time
-from hydrotel.schema import DP_LOWER, DP_UPPER, FS_HZ
+from hydrotel.schema import CHANNELS, DP_LOWER, DP_UPPER, FS_HZ
 
 
 def shift_clock(samples: DataFrame) -> DataFrame:
@@ -95,10 +95,10 @@ def elapsed_time(samples: DataFrame, fs: float = FS_HZ) -> DataFrame:
                     ((F.col("pos") - 1) / F.lit(fs)).alias("t"))
 
 
-def sort_within_day(samples: DataFrame) -> DataFrame:
-    """Position of every sample within its day; equal times are all kept, ordered by recording and seq."""
-    n = numbered_samples(samples)
-    return n.select(*KEY, "pos", "recording_id", "seq", "Time")
+def sorted_days(samples: DataFrame) -> DataFrame:
+    """All rows in day order, each unit-day in one task, with their positions: ready to be stored by unit and day."""
+    day = Window.partitionBy(*KEY).orderBy(*ORDER)
+    return day_samples(samples).select(*KEY, F.row_number().over(day).cast("long").alias("pos"), *ORDER, *CHANNELS)
 
 
 def operating_series(samples: DataFrame, fs: float = FS_HZ) -> DataFrame:

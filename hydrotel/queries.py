@@ -21,7 +21,7 @@ from hydrotel.operators import signals as sg
 from hydrotel.sources import archives as arc
 from hydrotel.sources import csv_exports as csvx
 from hydrotel.functions import clock as clk
-from hydrotel.operators.samples import KEY
+from hydrotel.operators.samples import KEY, day_samples
 from hydrotel.plans import carry_over as co
 from hydrotel.plans import fatigue_job as fj
 from hydrotel.plans import ingest as ingest_plan
@@ -86,9 +86,12 @@ def _recordings(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "recordings")
 
 
-def validate_recordings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per recording: whether its samples may be used, and why not."""
-    return quality.validate_recordings(_recordings(spark, folder), _samples(spark, folder))
+def validate_recordings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Per recording: whether its samples may be used, and why not.  The bad ones go to the table ``root``/rejects."""
+    root = root or new_run_dir(spark, "recording_checks")
+    checks = save_table(quality.validate_recordings(_recordings(spark, folder), _samples(spark, folder)), f"{root}/checks")
+    save_table(quality.rejected_recordings(checks), f"{root}/rejects")
+    return checks
 
 
 def parse_time_channels(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,9 +124,10 @@ def missing_channels(spark: SparkSession, folder: str) -> DataFrame:
     return quality.missing_channels(_samples(spark, folder))
 
 
-def consolidate_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Per unit, day and recording: rows and time span that day."""
-    return quality.consolidate_days(_samples(spark, folder))
+def consolidate_days(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stores all samples by unit and day in ``root``/days; returns rows and time span per unit, day and recording."""
+    days = save_table(day_samples(_samples(spark, folder)), f"{root or new_run_dir(spark, 'consolidated')}/days", KEY)
+    return quality.consolidate_days(days)
 
 
 # -- per-sample signals and names ----------------------------------------------
@@ -190,9 +194,11 @@ def elapsed_time(spark: SparkSession, folder: str) -> DataFrame:
     return sg.elapsed_time(_samples(spark, folder))
 
 
-def sort_within_day(spark: SparkSession, folder: str) -> DataFrame:
-    """Position of every sample in its day."""
-    return sg.sort_within_day(_samples(spark, folder))
+def sort_within_day(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stores each unit-day sorted in ``root``/days; returns the position of every sample in its day."""
+    path = f"{root or new_run_dir(spark, 'sorted_days')}/days"
+    return save_table(sg.sorted_days(_samples(spark, folder)), path, KEY, keep_order=True).select(
+        *KEY, "pos", "recording_id", "seq", "Time")
 
 
 def operating_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,18 +328,15 @@ def append_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return led.append_ledger(_samples(spark, folder), _ledger(spark, folder))
 
 
-def refresh_ledger_days(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored ledger after the rows of every day that has samples were replaced by fresh counts."""
-    path = new_run_dir(spark, "ledger_refresh") + "/ledger"
+def refresh_ledger_days(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The ledger stored in ``root`` after the rows of every day that has samples were replaced by fresh counts."""
+    path = f"{root or new_run_dir(spark, 'ledger_refresh')}/ledger"
     return lj.recount_days(_samples(spark, folder), _ledger(spark, folder).dropDuplicates(["Archivo"]), path)
 
 
-def ledger_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored ledger saved as a table below the checkpoint root and loaded back."""
-    path = new_run_dir(spark, "ledger") + "/ledger"
-    ensure_checkpoint_dir(spark)
-    led.save_ledger(_ledger(spark, folder), path)
-    return led.load_ledger(spark, path)
+def ledger_store(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The ledger stored in ``root``.  The first call saves the given one there; later calls read it back."""
+    return lj.stored_ledger(spark, _ledger(spark, folder), f"{root or new_run_dir(spark, 'ledger')}/ledger")
 
 
 def archive_outcomes(spark: SparkSession, folder: str) -> DataFrame:
@@ -354,7 +357,8 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per stage: inputs, failures and the failed inputs."""
     recordings = _recordings(spark, folder)
     lines = _lines(spark, folder)
-    inputs = (recordings.select(F.lit("recording").alias("stage"), F.col("recording_id").cast("string").alias("source"))
+    stages = spark.range(1).select(F.explode(F.array(F.lit("recording"), F.lit("csv"))).alias("stage"), F.lit(None).cast("string").alias("source"))
+    inputs = (stages.unionByName(recordings.select(F.lit("recording").alias("stage"), F.col("recording_id").cast("string").alias("source")))
               .unionByName(lines.select(F.lit("csv").alias("stage"), F.col("file_name").alias("source"))))
     return quality.run_summary(quarantine_inputs(spark, folder), inputs)
 
@@ -403,33 +407,39 @@ def mat_scan(spark: SparkSession, folder: str) -> DataFrame:
     return rows.where(F.col("day").isNotNull())
 
 
-def fatigue_report_export(spark: SparkSession, folder: str, write_reports: bool = True) -> DataFrame:
+def fatigue_report_export(spark: SparkSession, folder: str, write_reports: bool = True, root: str | None = None) -> DataFrame:
     """Writes one fatigue workbook per unit-day without a report; returns rows per day and sheet."""
-    root = new_run_dir(spark, "fatigue_reports")
+    root = root or new_run_dir(spark, "fatigue_reports")
     run = fj.fatigue_job(_samples(spark, folder), read_table(spark, folder, "report_files"), root, write_reports)
     return run.sheets
 
 
 # -- jobs ------------------------------------------------------------------------------
 
-def archives_to_day_samples(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingests every listed archive's recordings into the day table and returns its rows."""
-    root = new_run_dir(spark, "ingest")
+def archives_to_day_samples(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Ingests every listed archive's recordings into the day table below ``root`` and returns its rows.
+
+    Rejects and the run's counts of inputs and failures are stored beside it.
+    """
+    root = root or new_run_dir(spark, "ingest")
     result = ingest_plan.ingest(_recordings(spark, folder), _archives(spark, folder), _samples(spark, folder), root)
+    save_table(result.summary, f"{root}/summary")
     return ingest_plan.ingested_rows(spark, result)
 
 
-def daily_fatigue_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Cycles, deltaK tables and reports for every unit-day without a report; returns the deltaK tables."""
-    root = new_run_dir(spark, "fatigue")
+def daily_fatigue_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Cycles, deltaK tables and reports for every unit-day without a report; returns these days' deltaK tables.
+
+    With the ``root`` folder of an earlier run, days reported there are skipped too.
+    """
+    root = root or new_run_dir(spark, "fatigue")
     run = fj.fatigue_job(_usable_samples(spark, folder), read_table(spark, folder, "report_files"), root)
     return fj.threshold_rows(run)
 
 
-def daily_ledger_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored ledger extended with every unit-day it does not name yet."""
-    ensure_checkpoint_dir(spark)
-    path = new_run_dir(spark, "ledger_job") + "/ledger"
+def daily_ledger_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The ledger stored in ``root``, or the given one, extended with every unit-day it does not name yet."""
+    path = f"{root or new_run_dir(spark, 'ledger_job')}/ledger"
     return lj.ledger_job(_usable_samples(spark, folder), _ledger(spark, folder), path)
 
 
@@ -451,8 +461,9 @@ def archives_to_reports_run(spark: SparkSession, folder: str, root: str | None =
 
 
 def picked_archives_run(spark: SparkSession, folder: str, include_incomplete: bool = False,
-                        positions: tuple[int, int] | None = None, root: str | None = None) -> DataFrame:
-    """Runs every stage on the archives that operators picked, or on a range of positions by name.
+                        positions: tuple[int, int] | None = None, root: str | None = None, do_ingest: bool = True,
+                        do_fatigue: bool = True, do_counting: bool = True) -> DataFrame:
+    """Runs the stages that are on over the archives that operators picked, or on a range of positions by name.
 
     Returns each stored unit-day with its completeness and, if it was exported,
     its file, starts, stops, states and cycles at each range threshold.  With the
@@ -464,7 +475,7 @@ def picked_archives_run(spark: SparkSession, folder: str, include_incomplete: bo
     chosen = arc.archive_range(archives, *positions) if positions else arc.selected_archives(picks, archives)
     inputs = run_plan.RunInputs(archives=archives, recordings=_recordings(spark, folder), samples=_samples(spark, folder),
                                 ledger=read_table(spark, folder, "ledger_entries"), chosen=chosen)
-    run_plan.run(inputs, root, include_incomplete=include_incomplete)
+    run_plan.run(inputs, root, do_ingest, do_fatigue, do_counting, include_incomplete=include_incomplete)
     return run_plan.day_results(spark, root, include_incomplete)
 
 
@@ -487,6 +498,8 @@ def carry_over_open_days(spark: SparkSession, folder: str, split: str = "2024-03
 
 # -- streams -----------------------------------------------------------------------------
 
+# Each stream keeps its position and its tables in ``root``; called again with the same folder it takes new files only.
+
 # Files that one micro-batch of a registered stream takes at most.
 FILES_PER_BATCH = 256
 
@@ -501,25 +514,25 @@ def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return file_stream(spark, path, max_files_per_trigger=FILES_PER_BATCH)
 
 
-def day_status_stream(spark: SparkSession, folder: str) -> DataFrame:
+def day_status_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Streams the samples in and returns the current per unit-day status."""
-    return sj.day_status_stream(_stream(spark, folder, "sensor_samples"), new_run_dir(spark, "day_status"))
+    return sj.day_status_stream(_stream(spark, folder, "sensor_samples"), root or new_run_dir(spark, "day_status"))
 
 
-def daily_results_stream(spark: SparkSession, folder: str) -> DataFrame:
+def daily_results_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Streams the samples in and returns the current daily start/stop results."""
-    return sj.daily_results_stream(_stream(spark, folder, "sensor_samples"), new_run_dir(spark, "daily_results"))
+    return sj.daily_results_stream(_stream(spark, folder, "sensor_samples"), root or new_run_dir(spark, "daily_results"))
 
 
-def fatigue_results_stream(spark: SparkSession, folder: str) -> DataFrame:
+def fatigue_results_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Streams the samples in and returns the current per unit-day threshold cycle counts."""
-    return sj.fatigue_results_stream(_stream(spark, folder, "sensor_samples"), new_run_dir(spark, "fatigue_results"))
+    return sj.fatigue_results_stream(_stream(spark, folder, "sensor_samples"), root or new_run_dir(spark, "fatigue_results"))
 
 
-def archive_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def archive_stream_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Streams the archive listing in, ingesting each new archive once; returns the day table."""
     return sj.archive_stream_ingest(_stream(spark, folder, "upload_archives"), _recordings(spark, folder),
-                                    _samples(spark, folder), new_run_dir(spark, "archive_stream"))
+                                    _samples(spark, folder), root or new_run_dir(spark, "archive_stream"))
 
 
 # -- fleet reporting -------------------------------------------------------------------

@@ -113,7 +113,7 @@ def save_manifest(manifest: DataFrame, path: str) -> DataFrame:
     return manifest.sparkSession.read.parquet(path)
 
 
-def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), keep_order: bool = False) -> DataFrame:
     """Store a result as Parquet and return it read back, cutting its lineage.
 
     With ``partition_by`` only the partitions present in ``df`` are replaced.
@@ -121,7 +121,8 @@ def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     if partition_by:
         # Rebalancing lets AQE coalesce small partitions and split skewed ones
         # before the write, so a hot key does not leave one task writing alone.
-        w = (df.hint("rebalance", *partition_by).write.mode("overwrite")
+        # It loses the order of rows, which some tables are stored for.
+        w = ((df if keep_order else df.hint("rebalance", *partition_by)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by))
     else:
         w = df.write.mode("overwrite")

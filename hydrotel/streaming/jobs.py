@@ -70,7 +70,7 @@ def day_status_stream(samples: DataFrame, root: str, cutoff: str = DAY_CUTOFF) -
     def publish(changed: DataFrame, batch_id: int) -> None:
         rows = changed.select(*KEY, F.col("n_samples").cast("long").alias("n_samples"), "last_time",
                               reaches_cutoff("last_time", cutoff).alias("is_complete"))
-        write_version(rows, path, batch_id)
+        write_version(rows, path, batch_id, KEY)
 
     run_until_caught_up(agg, f"{root}/_checkpoint", publish, "update")
     return latest(read_versions(spark, path, DAY_STATUS), KEY)
@@ -168,7 +168,7 @@ def refresh_daily_results(batch: DataFrame, batch_id: int, root: str, signal: st
     save_table(blocks, blocks_path, KEY)
     results = start_stop_results(combine_blocks(blocks, KEY))
     write_version(results.select(*KEY, "starts", "stops", "total", "first_state", "last_state",
-                                 matrix_file_name("day", "unit").alias("file_name")), f"{root}/results", batch_id)
+                                 matrix_file_name("day", "unit").alias("file_name")), f"{root}/results", batch_id, KEY)
 
 
 def daily_results(spark: SparkSession, root: str) -> DataFrame:
@@ -192,19 +192,17 @@ def refresh_fatigue_results(batch: DataFrame, batch_id: int, root: str, schema:
                             thresholds=DELTA_K_THRESHOLDS) -> None:
     """One micro-batch of :func:`fatigue_results_stream`: store its rows, recount the days it touched.
 
-    The touched days' cycles are counted again over all their stored rows
-    and stored as a new version of those days' cycle and threshold tables;
-    running it again with the same ``batch_id`` rewrites the same version.
+    The touched days' cycles are counted again over all their stored rows.  They
+    replace these days' rows in the table of cycles, which holds current ones only,
+    and give a new version of the threshold counts.
     """
     spark = batch.sparkSession
     store, cycles_path, counts_path = f"{root}/samples", f"{root}/cycles", f"{root}/thresholds"
     touched = _store_batch(batch, store, batch_id).checkpoint()
     rows = _stored_rows_of(spark, store, schema, touched).drop(BATCH, "Time", "day")
-    cycles = fat.rainflow_cycles(rows)
-    write_version(cycles, cycles_path, batch_id)
-    stored = read_versions(spark, cycles_path, cycles.schema).where(F.col(BATCH) == batch_id).drop(BATCH)
-    counts = fat.threshold_counts(touched, stored, thresholds, measure="Rango")
-    write_version(counts.select(*THRESHOLD_COUNTS.fieldNames()), counts_path, batch_id)
+    cycles = save_table(fat.rainflow_cycles(rows), cycles_path, KEY).join(pruning_keys(touched), list(KEY), "left_semi")
+    counts = fat.threshold_counts(touched, cycles, thresholds, measure="Rango")
+    write_version(counts.select(*THRESHOLD_COUNTS.fieldNames()), counts_path, batch_id, [*KEY, "threshold"])
 
 
 def fatigue_results(spark: SparkSession, root: str) -> DataFrame:
@@ -240,13 +238,13 @@ def ingest_new_archives(batch: DataFrame, batch_id: int, recordings: DataFrame,
     """
     spark = samples.sparkSession
     listing = listed_archives(batch)
-    write_version(listing, f"{root}/listed", batch_id)
+    write_version(listing, f"{root}/listed", batch_id, ["archive_id"])
     listed = read_versions(spark, f"{root}/listed", listing.schema).drop(BATCH).dropDuplicates(["archive_id"])
     earlier = read_versions(spark, f"{root}/taken", TAKEN).where(F.col(BATCH) != batch_id)
     new = (recordings.join(listed, "archive_id", "left_semi").select(*TAKEN.fieldNames())
            .join(earlier, TAKEN.fieldNames(), "left_anti").checkpoint())
     ingest(recordings, listed, samples, f"{root}/days", new, run=batch_id)
-    write_version(new, f"{root}/taken", batch_id)
+    write_version(new, f"{root}/taken", batch_id, TAKEN.fieldNames())
 
 
 def stream_day_table(spark: SparkSession, root: str) -> DataFrame:

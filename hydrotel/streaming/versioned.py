@@ -3,9 +3,13 @@
 ``foreachBatch`` may run a batch again after a failure.  Every batch
 writes its rows under its own ``batch`` partition with dynamic overwrite,
 so a replay replaces exactly what the first attempt wrote, and the current
-state of a key is its row from the highest batch that wrote it.  Reading
-the current state is one aggregation by key, which Spark runs partially
-before the shuffle.
+state of a key is its row from the highest batch that wrote it.
+
+Reading would grow with the number of batches, so every hundredth batch first
+condenses the table: the latest row of each key goes to a new folder, where the
+following batches write too.  Readers turn to it by one small entry that is written
+when the folder is complete.  If the job fails before that, the old folder
+still holds everything, and the replayed batch condenses it again.
 """
 
 from __future__ import annotations
@@ -20,17 +24,47 @@ from pyspark.sql.utils import AnalysisException
 BATCH = "batch"
 
 
-def write_version(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Store ``rows`` as the version written by ``batch_id``, replacing an earlier attempt of it."""
+BATCHES_TOGETHER = 100
+FOLDERS = "folder long"
+
+
+def _folder(spark: SparkSession, path: str) -> int:
+    """Number of the folder that holds the table now."""
+    try:
+        return spark.read.schema(FOLDERS).parquet(f"{path}/folders").agg(F.max("folder")).first()[0] or 0
+    except AnalysisException:
+        return 0
+
+
+def _turn_to(spark: SparkSession, path: str, folder: int) -> None:
+    spark.createDataFrame([(folder,)], FOLDERS).write.mode("append").parquet(f"{path}/folders")
+
+
+def _write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     (rows.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
 
 
+def write_version(rows: DataFrame, path: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Store ``rows`` as the version written by ``batch_id``, replacing an earlier attempt of it.
+
+    ``keys`` are the columns by which a later row replaces an earlier one.
+    """
+    spark = rows.sparkSession
+    folder, current = batch_id // BATCHES_TOGETHER, _folder(spark, path)
+    if folder > current:
+        condensed = latest(read_versions(spark, path, rows.schema), keys)
+        _write_batch(condensed, f"{path}/{folder}", folder * BATCHES_TOGETHER - 1)
+    _write_batch(rows, f"{path}/{folder}", batch_id)
+    if folder > current:
+        _turn_to(spark, path, folder)
+
+
 def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Every stored version, with its ``batch``; empty before the first batch."""
+    """The stored versions since the table was last condensed, with their ``batch``; empty before the first one."""
     full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])
     try:
-        return spark.read.schema(full).parquet(path)
+        return spark.read.schema(full).parquet(f"{path}/{_folder(spark, path)}")
     except AnalysisException:
         return spark.createDataFrame([], full)
 
@@ -38,9 +72,11 @@ def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 def latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of each key from the highest batch that wrote it (without the ``batch`` column)."""
     values = [c for c in versions.columns if c not in (*keys, BATCH)]
+    if not values:
+        return versions.select(*keys).distinct()
     packed = F.struct(*[F.col(c) for c in values])
     top = versions.groupBy(*keys).agg(F.max_by(packed, F.col(BATCH)).alias("_v"))
-    return top.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+    return top.select(*keys, *[F.col("_v")[c].alias(c) for c in values]).select(*[c for c in versions.columns if c != BATCH])
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint: str, handler, output_mode: str = "append") -> None:

@@ -27,6 +27,7 @@ from hydrotel.plans import fatigue_job as fj
 from hydrotel.plans import ingest as ingest_plan
 from hydrotel.plans import ledger_job as lj
 from hydrotel.plans import merged_sources as ms
+from hydrotel.plans import raw_archives as raw
 from hydrotel.plans import run as run_plan
 from hydrotel.schema import MATRIX_SUFFIX
 from hydrotel.session import ensure_checkpoint_dir, new_run_dir
@@ -427,6 +428,11 @@ def archives_to_day_samples(spark: SparkSession, folder: str, root: str | None =
     return ingest_plan.ingested_rows(spark, result)
 
 
+def raw_archives_to_day_samples(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Opens raw archives, decodes their recordings and stores the samples by unit and day; returns these."""
+    return raw.raw_archives_job(read_table(spark, folder, "raw_archives"), root or new_run_dir(spark, "raw_archives"))
+
+
 def daily_fatigue_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Cycles, deltaK tables and reports for every unit-day without a report; returns these days' deltaK tables.
 

@@ -25,6 +25,11 @@ def finite_or_null(c: Column | str) -> Column:
     return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
+def finite(c: Column | str) -> Column:
+    """NaN and infinite values become null."""
+    return F.when(F.abs(_col(c)) < F.lit(float("inf")), _col(c))
+
+
 def hydraulic_force(opening: Column | str = "Pres_Abr_Alab", closing: Column | str = "Pres_Cerr_Alab",
                     area_opening: float = AREA_OPENING, area_closing: float = AREA_CLOSING,
                     factor: float = FORCE_FACTOR) -> Column:

@@ -17,7 +17,9 @@ from hydrotel.operators import lineage
 from hydrotel.operators import load_spectrum as load
 from hydrotel.operators import operations as ops
 from hydrotel.operators import quality
+from hydrotel.operators import running
 from hydrotel.operators import signals as sg
+from hydrotel.operators import trends
 from hydrotel.sources import archives as arc
 from hydrotel.sources import csv_exports as csvx
 from hydrotel.functions import clock as clk
@@ -554,6 +556,21 @@ def monthly_fatigue_summary(spark: SparkSession, folder: str) -> DataFrame:
     return fat.monthly_fatigue_summary(fat.days_with_samples(samples), fat.rainflow_cycles(samples))
 
 
+def running_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period in which a unit ran without a break, with its energy and peak power."""
+    return running.running_periods(_usable_samples(spark, folder))
+
+
+def signal_rollups(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every channel condensed to minutes, hours and days; each level is stored in ``root`` too."""
+    return trends.signal_rollups(_usable_samples(spark, folder), root or new_run_dir(spark, "rollups"))
+
+
+def pressure_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's blade pressure difference beside that of earlier days at the same operating points."""
+    return trends.pressure_drift(_usable_samples(spark, folder))
+
+
 # -- input reports ----------------------------------------------------------------------
 
 def unmatched_picks(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,10 @@ CURSOR_KEYS = ("last_processed_file", "ultimo_archivo")
 RANGE_CLASS_KN = 3.5
 MEAN_CLASS_KN = 10.0
 
+# Steps of power (MW) and blade position (percent) that make up an operating point.
+POTENCIA_STEP = 5
+ALABES_STEP = 10
+
 # File name suffixes.
 MATRIX_SUFFIX = ".mat"
 REPORT_SUFFIX = ".xlsx"

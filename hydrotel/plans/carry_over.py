@@ -61,9 +61,18 @@ def apply_run(samples: DataFrame, root: str, run: int, cutoff: str = DAY_CUTOFF)
     versioned by run number: the current status of a day is its row from the
     latest run that touched it, and rerunning a run replaces its own rows.
     """
-    spark = samples.sparkSession
-    rows = day_samples(samples).withColumn("run", F.lit(run).cast("long"))
-    stored = save_table(rows, f"{root}/days", (*KEY, "run"))
+    rows = store_runs(samples.withColumn("run", F.lit(run).cast("long")), root)
+    return fold_run(rows, root, run, cutoff)
+
+
+def store_runs(samples: DataFrame, root: str) -> DataFrame:
+    """Store timed rows by the ``run`` that brings them, in one pass for any number of runs."""
+    return save_table(day_samples(samples), f"{root}/days", (*KEY, "run"))
+
+
+def fold_run(stored: DataFrame, root: str, run: int, cutoff: str = DAY_CUTOFF) -> DataFrame:
+    """Fold a stored run into the day status; returns the days that it changed."""
+    spark = stored.sparkSession
     mine = stored.where(F.col("run") == run)
     batch = mine.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_samples"), F.max("Time").alias("last_time"))
     current = current_status(read_status(spark, f"{root}/status").where(F.col("run") != run))

@@ -494,8 +494,9 @@ def carry_over_open_days(spark: SparkSession, folder: str, split: str = "2024-03
     s = _samples(spark, folder).join(owner.select("recording_id", "uploaded_at"), "recording_id", "left")
     early = F.coalesce(F.col("uploaded_at") < F.lit(split).cast("timestamp_ntz"), F.lit(False))
     root = new_run_dir(spark, "carry_over")
-    co.apply_run(s.where(early).drop("uploaded_at"), root, 1)
-    co.apply_run(s.where(~early).drop("uploaded_at"), root, 2)
+    stored = co.store_runs(s.withColumn("run", F.when(early, 1).otherwise(2).cast("long")).drop("uploaded_at"), root)
+    for run in (1, 2):
+        co.fold_run(stored, root, run)
     status = co.read_status(spark, f"{root}/status")
     final = co.current_status(status)
     after1 = status.where(F.col("run") == 1).select(*KEY, F.col("is_complete").alias("_c1"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hydrotel.operators.quality import validate_recordings
-from hydrotel.operators.samples import KEY, distinct_samples, with_plant_time
+from hydrotel.operators.samples import KEY, day_samples, distinct_samples, with_plant_time
 from hydrotel.operators.signals import numbered_samples
 from hydrotel.schema import CHANNELS, TIME
 from hydrotel.sinks.files import write_text_files
@@ -51,7 +51,7 @@ def daily_csv_lines(samples: DataFrame, decimal_mark: str = ",") -> DataFrame:
     """Every line of every unit-day file: the header as line 0, then one line per sample in order."""
     n = numbered_samples(samples, list(CHANNELS))
     body = n.select(*KEY, F.col("pos").alias("line_no"), sample_line(CHANNELS, decimal_mark).alias("line"))
-    head = (n.select(*KEY).distinct()
+    head = (day_samples(samples).select(*KEY).where(F.col("unit").isNotNull()).distinct()
             .select(*KEY, F.lit(0).cast("long").alias("line_no"), F.lit(header_line()).alias("line")))
     return body.unionByName(head)
 

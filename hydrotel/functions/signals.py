@@ -103,13 +103,3 @@ def k_factor(force: Column | str, pieces=K_CURVE_PIECES) -> Column:
         cond = (f >= F.lit(lo)) & (f <= F.lit(hi))
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return expr
-
-
-def k_factor_sql(force_sql: str, pieces=K_CURVE_PIECES) -> str:
-    """The same spline as a SQL CASE expression over ``force_sql``."""
-    arms = []
-    for lo, hi, a, b, c, d in pieces:
-        t = f"({force_sql} - {lo!r})"
-        arms.append(f"WHEN {force_sql} >= {lo!r} AND {force_sql} <= {hi!r} "
-                    f"THEN {a!r} + {t} * ({b!r} + {t} * ({c!r} + {t} * {d!r}))")
-    return "CASE WHEN isnan(" + force_sql + ") THEN NULL " + " ".join(arms) + " END"

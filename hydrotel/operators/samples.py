@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hydrotel.functions.clock import shift_clock
-from hydrotel.schema import CHANNELS, CLOCK_SHIFT_HOURS
+from hydrotel.schema import CLOCK_SHIFT_HOURS
 
 KEY = ("unit", "day")
 # Order of samples within a day: time, then recording, then position in it.
@@ -45,10 +45,6 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return samples.dropDuplicates(["recording_id", "seq"])
 
 
-def channel_columns() -> list[str]:
-    return list(CHANNELS)
-
-
 # Earlier than any recorded day.  A key set filtered on it is unchanged, but
 # Spark then treats the set as selective and prunes the partitions of a day
 # table joined to it at run time (dynamic partition pruning).

@@ -54,24 +54,18 @@ def merge_status(old: DataFrame, batch: DataFrame, run: int, cutoff: str = DAY_C
                     reaches_cutoff(t, cutoff).alias("is_complete"), F.lit(run).cast("long").alias("run"))
 
 
-def apply_run(samples: DataFrame, root: str, run: int, cutoff: str = DAY_CUTOFF) -> DataFrame:
-    """Store one run's rows and fold them into the day status; returns the days this run changed.
-
-    Runs are numbered in the order they are applied.  Status rows are
-    versioned by run number: the current status of a day is its row from the
-    latest run that touched it, and rerunning a run replaces its own rows.
-    """
-    rows = store_runs(samples.withColumn("run", F.lit(run).cast("long")), root)
-    return fold_run(rows, root, run, cutoff)
-
-
 def store_runs(samples: DataFrame, root: str) -> DataFrame:
     """Store timed rows by the ``run`` that brings them, in one pass for any number of runs."""
     return save_table(day_samples(samples), f"{root}/days", (*KEY, "run"))
 
 
 def fold_run(stored: DataFrame, root: str, run: int, cutoff: str = DAY_CUTOFF) -> DataFrame:
-    """Fold a stored run into the day status; returns the days that it changed."""
+    """Fold a stored run into the day status; returns the days that it changed.
+
+    Runs are numbered in the order they are folded.  Status rows are
+    versioned by run number: the current status of a day is its row from the
+    latest run that touched it, and folding a run again replaces its own rows.
+    """
     spark = stored.sparkSession
     mine = stored.where(F.col("run") == run)
     batch = mine.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_samples"), F.max("Time").alias("last_time"))
@@ -87,8 +81,3 @@ def current_status(status: DataFrame) -> DataFrame:
 
 def state_text(complete) -> F.Column:
     return F.when(complete.isNull(), F.lit(None).cast("string")).when(complete, F.lit(COMPLETE)).otherwise(F.lit(OPEN))
-
-
-def released_days(root: str, spark: SparkSession) -> DataFrame:
-    """Complete days, whose stored rows may go on to export."""
-    return current_status(read_status(spark, f"{root}/status")).where("is_complete").select(*KEY)

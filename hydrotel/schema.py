@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import types as T
 
 # The 16 recorder channels in their canonical order.  A day matrix stores them
@@ -32,11 +30,8 @@ STATE_ON = "Encendida"
 STATE_OFF = "Apagada"
 STATE_UNKNOWN = "Desconocido"
 
-# Blade servo geometry: outer diameter and the rod diameters of the opening
-# and closing chambers, in metres.  Areas are pi*(D^2 - d^2)/4.
-SERVO_BORE_M = 1.524
-OPENING_ROD_M = 0.7
-CLOSING_ROD_M = 0.2032
+# Piston areas of the blade servo in square metres, pi*(D^2 - d^2)/4: bore 1.524 m,
+# rods of 0.7 m (opening) and 0.2032 m (closing chamber).
 AREA_OPENING = 1.4393018246862423
 AREA_CLOSING = 1.7917176460887523
 # Pressure (bar) times area (m^2) times this factor gives kN.
@@ -56,9 +51,6 @@ DELTA_K_THRESHOLDS: tuple[float, ...] = (14.0, 10.5, 7.0)
 K_CURVE_FORCE: tuple[float, ...] = (100, 223, 446, 668, 891, 1114, 1337, 1560, 1782)
 K_CURVE_K: tuple[float, ...] = (2.3310, 2.4703, 3.5059, 7.0554, 14.9381, 27.5506, 42.8325, 57.0152, 65.1231)
 
-# Ledger cursor keys written by the two operator front ends.
-CURSOR_KEYS = ("last_processed_file", "ultimo_archivo")
-
 # Widths of the range and mean classes of a load spectrum.
 RANGE_CLASS_KN = 3.5
 MEAN_CLASS_KN = 10.0
@@ -80,11 +72,6 @@ def threshold_sheet(threshold: float) -> str:
     return f"deltaK_{threshold:g}"
 
 
-def servo_area(rod_m: float, bore_m: float = SERVO_BORE_M) -> float:
-    """Annular piston area for a given rod diameter."""
-    return math.pi * (bore_m ** 2 - rod_m ** 2) / 4
-
-
 EXTRA_TYPE = T.ArrayType(T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("value", T.DoubleType()),

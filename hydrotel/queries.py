@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hydrotel.operators import channel_health as health
 from hydrotel.operators import fatigue as fat
 from hydrotel.operators import ledger as led
 from hydrotel.operators import lineage
@@ -562,6 +563,11 @@ def running_periods(spark: SparkSession, folder: str) -> DataFrame:
     return running.running_periods(_usable_samples(spark, folder))
 
 
+def channel_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values and longest flat stretch of every channel and unit-day."""
+    return health.channel_health(_samples(spark, folder))
+
+
 def signal_rollups(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Every channel condensed to minutes, hours and days; each level is stored in ``root`` too."""
     return trends.signal_rollups(_usable_samples(spark, folder), root or new_run_dir(spark, "rollups"))

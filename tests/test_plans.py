@@ -26,7 +26,7 @@ READ_ONLY = [
     q.csv_missing_channels, q.union_recordings, q.pending_counts, q.pending_reports, q.append_ledger,
     q.refresh_ledger_days, q.quarantine_inputs, q.run_summary, q.time_gaps,
     q.unit_load_spectrum, q.fatigue_by_operation, q.archive_outcomes,
-    q.running_periods, q.signal_rollups, q.pressure_drift,
+    q.channel_health, q.running_periods, q.signal_rollups, q.pressure_drift,
 ]
 
 

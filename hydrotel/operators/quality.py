@@ -28,10 +28,10 @@ def _canonical():
 def recording_time_counts(samples: DataFrame) -> DataFrame:
     """Per recording: distinct sample positions with and without a recorder time.
 
-    Repeated rows are copies of one (recording_id, seq) and count once; the
-    partial aggregation drops copies before the shuffle.
+    Repeated rows are copies of one (recording_id, seq) and count once.  Copies
+    meet by a shuffle first, so that no task holds all positions of its part of the files.
     """
-    per_seq = samples.groupBy("recording_id", "seq").agg(
+    per_seq = samples.repartition("recording_id", "seq").groupBy("recording_id", "seq").agg(
         F.max(F.col("recorded_at").isNotNull().cast("int")).alias("_timed"))
     return per_seq.groupBy("recording_id").agg(
         F.count(F.lit(1)).alias("n_samples"),

@@ -41,8 +41,12 @@ def day_samples(samples: DataFrame, shift_hours: int = CLOCK_SHIFT_HOURS) -> Dat
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:
-    """One row per (recording_id, seq); repeated rows are identical copies."""
-    return samples.dropDuplicates(["recording_id", "seq"])
+    """One row per (recording_id, seq); repeated rows are identical copies.
+
+    Copies are few, so looking for them before the shuffle would only fill each
+    task's memory with all the rows of its part of the files.
+    """
+    return samples.repartition("recording_id", "seq").dropDuplicates(["recording_id", "seq"])
 
 
 # Earlier than any recorded day.  A key set filtered on it is unchanged, but

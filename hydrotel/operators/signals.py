@@ -50,7 +50,8 @@ def k_factor(samples: DataFrame) -> DataFrame:
 
 def channel_matrix_of(samples: DataFrame) -> DataFrame:
     """The 16 channels packed in canonical order, and Frecuencia read back at position 13."""
-    d = distinct_samples(samples).select("recording_id", "seq", channel_matrix().alias("data"))
+    # Packed first: one array in a row is looked up and moved at less cost than 16 columns.
+    d = distinct_samples(samples.select("recording_id", "seq", channel_matrix().alias("data")))
     return d.withColumn("at13", channel_at("data", 13))
 
 

@@ -37,6 +37,19 @@ def test_plan_keeps_work_partitioned(spark, query):
     assert not found, found
 
 
+def _plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("query", [q.channel_matrix, q.hydraulic_force, q.parse_time_channels], ids=lambda f: f.__name__)
+def test_copies_meet_before_they_are_dropped(spark, query):
+    """No task holds a lookup of all samples in its part of the files."""
+    plan = _plan(query(spark, data_dir("sf0.001")))
+    scan = plan.index("Scan parquet") if "Scan parquet" in plan else plan.index("FileScan parquet")
+    samples = max(plan.rfind("FileScan parquet [recording_id"), plan.rfind("FileScan parquet [unit"), scan)
+    assert "Aggregate" not in plan[plan.rfind("Exchange", 0, samples):samples]
+
+
 def test_pending_days_prune_the_stored_day_table(spark):
     """Jobs on the stored day table read only the partitions of the days they handle."""
     import os

@@ -31,7 +31,7 @@ def channel_health(samples: DataFrame) -> DataFrame:
         changed = F.col(c).isNotNull() & ~F.col(c).eqNullSafe(F.col(f"_p_{c}"))
         return F.last(F.when(changed, F.struct(F.col(f"_n_{c}").alias("n"), "Time")), ignorenulls=True).over(so_far)
 
-    rows = rows.select(*KEY, *CHANNELS, *[f"_n_{c}" for c in CHANNELS], *[begin(c).alias(f"_b_{c}") for c in CHANNELS])
+    rows = rows.select("recording_id", *KEY, *CHANNELS, *[f"_n_{c}" for c in CHANNELS], *[begin(c).alias(f"_b_{c}") for c in CHANNELS])
 
     def summary(c: str) -> Column:
         length = F.col(f"_n_{c}") - F.col(f"_b_{c}.n") + 1
@@ -40,6 +40,11 @@ def channel_health(samples: DataFrame) -> DataFrame:
                         F.min(c).alias("min_value"), F.max(c).alias("max_value"),
                         F.max(F.when(F.col(c).isNotNull(), stretch)).alias("flat")).alias(c)
 
-    return (rows.groupBy(*KEY).agg(*map(summary, CHANNELS)).select(*KEY, F.inline(F.array(*CHANNELS)))
+    # The windows leave the rows grouped by recording and day.  Summing these up first takes one row at a time;
+    # by unit and day all the widened rows would have to be sorted once more.
+    parts = rows.groupBy("recording_id", *KEY).agg(*map(summary, CHANNELS)).select(*KEY, F.inline(F.array(*CHANNELS)))
+    return (parts.groupBy(*KEY, "channel").agg(
+                F.sum("n_samples").alias("n_samples"), F.sum("n_missing").alias("n_missing"),
+                F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"), F.max("flat").alias("flat"))
             .select(*KEY, "channel", "n_samples", "n_missing", "min_value", "max_value",
                     F.coalesce("flat.length", F.lit(0)).cast("long").alias("flat_samples"), F.col("flat.start").alias("flat_from")))

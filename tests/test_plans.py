@@ -50,6 +50,12 @@ def test_copies_meet_before_they_are_dropped(spark, query):
     assert "Aggregate" not in plan[plan.rfind("Exchange", 0, samples):samples]
 
 
+def test_channel_health_does_not_sort_its_widened_rows(spark):
+    plan = _plan(q.channel_health(spark, data_dir("sf0.001")))
+    last_window = plan.index("Window [")
+    assert "Sort [" not in plan[plan.rfind("Aggregate(", 0, last_window):last_window]
+
+
 def test_pending_days_prune_the_stored_day_table(spark):
     """Jobs on the stored day table read only the partitions of the days they handle."""
     import os

@@ -386,7 +386,7 @@ def daily_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def recording_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Writes one semicolon CSV per usable recording (point decimals) and returns the file manifest."""
     root = new_run_dir(spark, "recording_csv")
-    lines = save_table(csvf.recording_csv_lines(_recordings(spark, folder), _samples(spark, folder)), f"{root}/lines")
+    lines = csvf.recording_csv_lines(_recordings(spark, folder), _samples(spark, folder))
     return save_manifest(csvf.export_recording_csv(lines, f"{root}/files"), f"{root}/manifest")
 
 

@@ -8,11 +8,11 @@ their files by the keyed writer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrotel.operators.quality import validate_recordings
-from hydrotel.operators.samples import KEY, day_samples, distinct_samples, with_plant_time
+from hydrotel.operators.samples import KEY, day_samples, with_plant_time
 from hydrotel.operators.signals import numbered_samples
 from hydrotel.schema import CHANNELS, TIME
 from hydrotel.sinks.files import write_text_files
@@ -73,27 +73,32 @@ def recording_csv_lines(recordings: DataFrame, samples: DataFrame) -> DataFrame:
 
     A recording's columns are the time channel, renamed ``Time``, then its
     channels as the file lists them; undeclared channels are read from
-    ``extra`` by name.  Copies of a sample are one row of the file.
+    ``extra`` by name.  Copies of a sample are one row of the file.  The samples
+    are shuffled once, by recording, and a recording's lines come together and in order.
     """
     ok = validate_recordings(recordings, samples).where("ok").select("recording_id")
     cols = F.filter("channel_names", lambda c: ~c.eqNullSafe(F.col("time_channel")))
     recs = (recordings.join(ok, "recording_id", "left_semi")
             .select("recording_id", "unit", recording_csv_path().alias("path"), cols.alias("_cols")))
-    rows = with_plant_time(distinct_samples(samples).join(ok, "recording_id", "left_semi"))
+    recording = Window.partitionBy("recording_id").orderBy("seq")
     values = F.map_from_arrays(F.array(*[F.lit(c) for c in CHANNELS]), F.array(*[F.col(c) for c in CHANNELS]))
-    j = rows.drop("unit").join(recs, "recording_id")
+    rows = (with_plant_time(samples).drop("unit").repartition("recording_id").join(recs, "recording_id")
+            .withColumn("_before", F.lag(F.struct("seq")).over(recording)).where("not _before <=> struct(seq)"))
 
     def cell(name: Column) -> Column:
         undeclared = F.get(F.filter("extra", lambda e: e["name"] == name), 0)["value"]
         return number_text(F.coalesce(F.try_element_at(F.col("_m"), name), undeclared))
 
-    body = j.select("recording_id", "unit", "path", "seq", "_cols", "extra", values.alias("_m"), TIME)
-    body = body.select("recording_id", "unit", "path", (F.col("seq") + 1).alias("line_no"),
-                       F.concat_ws(SEPARATOR, F.coalesce(time_text(), F.lit("")),
-                                   F.array_join(F.transform("_cols", cell), SEPARATOR, "")).alias("line"))
-    head = recs.select("recording_id", "unit", "path", F.lit(0).cast("long").alias("line_no"),
-                       F.concat_ws(SEPARATOR, F.lit(TIME), F.array_join("_cols", SEPARATOR)).alias("line"))
-    return body.unionByName(head)
+    def numbered(line_no: Column, line: Column) -> Column:
+        return F.struct(line_no.cast("long").alias("line_no"), line.alias("line"))
+
+    head = numbered(F.lit(0), F.concat_ws(SEPARATOR, F.lit(TIME), F.array_join("_cols", SEPARATOR)))
+    body = numbered(F.col("seq") + 1, F.concat_ws(SEPARATOR, F.coalesce(time_text(), F.lit("")),
+                                                  F.array_join(F.transform("_cols", cell), SEPARATOR, "")))
+    # A usable recording has samples, and the header comes with the first.
+    lines = F.when(F.col("_before").isNull(), F.array(head, body)).otherwise(F.array(body))
+    return (rows.select("recording_id", "unit", "path", "seq", "_cols", "extra", "_before", values.alias("_m"), TIME)
+            .select("recording_id", "unit", "path", F.inline(lines)))
 
 
 def recording_csv_path() -> Column:
@@ -104,5 +109,8 @@ def recording_csv_path() -> Column:
 
 
 def export_recording_csv(lines: DataFrame, root: str) -> DataFrame:
-    """Write one file per recording below ``root``; lazy manifest of (path, lines, bytes)."""
-    return write_text_files(lines, root)
+    """Write one file per recording below ``root``; lazy manifest of (path, lines, bytes).
+
+    ``lines`` are those of :func:`recording_csv_lines`, not stored in between: they are written as they come.
+    """
+    return write_text_files(lines, root, in_order=True)

@@ -97,13 +97,14 @@ def _text_writer(base: str, path_col: str, line_col: str):
 
 
 def write_text_files(lines: DataFrame, root: str, path_col: str = "path", order: tuple[str, ...] = ("line_no",),
-                     line_col: str = "line") -> DataFrame:
+                     line_col: str = "line", in_order: bool = False) -> DataFrame:
     """Write every distinct ``path``'s lines, in ``order``, to ``root/path``.
 
     Lazy: returns the manifest (path, lines, bytes), and the files are
     written when it is computed.  Use :func:`save_manifest` to run it once.
+    With ``in_order`` each path's lines already come from one task in order.
     """
-    staged = keyed_by_path(lines.select(path_col, *order, line_col), path_col, order)
+    staged = lines.select(path_col, line_col) if in_order else keyed_by_path(lines.select(path_col, *order, line_col), path_col, order)
     return staged.mapInArrow(_text_writer(local_path(root), path_col, line_col), MANIFEST)
 
 

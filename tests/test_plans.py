@@ -56,6 +56,16 @@ def test_channel_health_does_not_sort_its_widened_rows(spark):
     assert "Sort [" not in plan[plan.rfind("Aggregate(", 0, last_window):last_window]
 
 
+def test_recording_files_are_written_after_one_shuffle_of_their_samples(spark):
+    from hydrotel.sinks import csv_files
+    from hydrotel.tables import read_table
+
+    recordings, samples = (read_table(spark, data_dir("sf0.001"), name) for name in ("recordings", "sensor_samples"))
+    plan = _plan(csv_files.export_recording_csv(csv_files.recording_csv_lines(recordings, samples), "/tmp/unused"))
+    assert "hashpartitioning(path" not in plan
+    assert plan[:plan.index("Window [")].count("Exchange") == 0
+
+
 def test_pending_days_prune_the_stored_day_table(spark):
     """Jobs on the stored day table read only the partitions of the days they handle."""
     import os

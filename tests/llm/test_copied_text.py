@@ -1,7 +1,9 @@
 """Near duplicates and repeated passages against brute force; the whole pipeline on the smallest tables."""
 
+import glob
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -122,6 +124,21 @@ def found_in(spark, rows):
     return pairs, covered
 
 
+def test_finished_steps_leave_no_shuffle_files(spark, corpus):
+    """What one step shuffled does not stay on disk while the next ones run."""
+    folder = spark.conf.get("spark.local.dir", "/tmp")
+    shuffled = lambda: set(glob.glob(f"{folder}/blockmgr-*/*/shuffle_*.data"))
+    before = shuffled()
+    repeated_passages.repeated_passages(corpus).collect()
+    made = shuffled() - before
+    for _ in range(50):  # files are removed in the background
+        if not made:
+            break
+        time.sleep(0.1)
+        made = shuffled() - before
+    assert not made
+
+
 def test_passages_with_a_changed_word(spark):
     """Made-up texts of random words; each pair shares a passage in which one word differs."""
     rng, rows = random.Random(5), []

@@ -21,16 +21,14 @@ import tiktoken
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from hydrotel.session import ensure_checkpoint_dir
-
 from .words import slice_ranges
 
 #: The split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Texts of about so many bytes make a block.
-BLOCK_BYTES = 12 << 20
-#: So many tokens are decoded at once.
-DECODED_TOKENS = 1 << 20
+BLOCK_BYTES = 8 << 20
+#: About so many words are put in their places, and so many tokens decoded, at once.
+PLACED_WORDS = DECODED_TOKENS = 1 << 18
 #: Stands between words; no UTF-8 text holds this byte.
 _BETWEEN = b"\xff"
 
@@ -82,6 +80,8 @@ def _split_blocks(docs: DataFrame, pattern: str, buckets: int) -> DataFrame:
             for a, b in slice_ranges(texts.cast(pa.binary()), BLOCK_BYTES):
                 yield pa.RecordBatch.from_pylist(
                     [_block(texts.slice(a, b - a), doc_ids.slice(a, b - a), compiled, buckets)], schema)
+            del batch, texts, doc_ids
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(split, _BLOCK)
 
@@ -97,10 +97,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
     vocabulary travels to the executors as a broadcast, its size being fixed.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vocabulary = spark.sparkContext.broadcast(ranks)
-    blocks = _split_blocks(docs, pattern, buckets).withColumn("block", F.monotonically_increasing_id()).checkpoint()
+    # Both uses below read all columns, so that they share one shuffle: texts are split once, and places are stored once.
+    blocks = _split_blocks(docs, pattern, buckets).withColumn("block", F.monotonically_increasing_id()).repartition("block")
 
     def encode(table: pa.Table) -> pa.Table:
         encoder, known, results = _word_encoder(vocabulary.value, pattern), {}, []
@@ -115,29 +115,42 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
         packed = pa.Table.from_pylist(results, pa.schema([("lengths", pa.binary()), ("ids", pa.binary())]))
         return table.select(["block", "bucket"]).append_column("lengths", packed["lengths"]).append_column("ids", packed["ids"])
 
-    encoded = (blocks.select("block", F.posexplode("words").alias("bucket", "words")).where("words is not null")
-               .groupBy("bucket").applyInArrow(encode, "block bigint, bucket int, lengths binary, ids binary")
-               .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "lengths", "ids"))).alias("words")))
-    return (blocks.drop("words").join(encoded, "block", "left")
-            .mapInArrow(_place_ids, "doc_id bigint, ids array<int>"))
+    encoded = (blocks.mapInArrow(_words_by_bucket, "block bigint, bucket int, words binary")
+               .groupBy("bucket").applyInArrow(encode, "block bigint, bucket int, lengths binary, ids binary"))
+    return (blocks.groupBy("block").cogroup(encoded.groupBy("block"))
+            .applyInArrow(_place_ids, "doc_id bigint, ids array<int>"))
 
 
-def _place_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Puts the ids of each block's words in the words' places."""
+def _words_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each bucket in which a block has words."""
     for batch in batches:
-        for row in range(batch.num_rows):
-            block = batch.slice(row, 1).to_pylist()[0]
-            words, places = block["words"] or [], _unpack(block["places"])
-            none = np.zeros(0, np.int32)
-            lengths = np.concatenate([none, *(_unpack(w["lengths"]) for w in words)])
-            ids = np.concatenate([none, *(_unpack(w["ids"]) for w in words)])
-            starts, size = np.cumsum(lengths) - lengths, lengths[places]
-            ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
-            tokens = ids[np.arange(ends[-1]) + np.repeat(starts[places] - ends[:-1], size)]
-            texts = ends[np.concatenate([[0], np.cumsum(_unpack(block["sizes"]))])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(block["doc_ids"], pa.int64()), pa.ListArray.from_arrays(pa.array(texts, pa.int32()), pa.array(tokens))],
-                ["doc_id", "ids"])
+        words = batch.column("words")
+        buckets = pc.list_value_length(words).to_numpy(zero_copy_only=False)
+        rows = pa.RecordBatch.from_arrays(
+            [batch.column("block").take(pc.list_parent_indices(words)),
+             pa.array(np.concatenate([np.zeros(0, np.int32), *map(np.arange, buckets)]), pa.int32()), words.flatten()],
+            ["block", "bucket", "words"])
+        yield rows.filter(rows.column("words").is_valid())
+
+
+def _place_ids(blocks: pa.Table, words: pa.Table) -> pa.Table:
+    """Puts the ids of a block's words in the words' places, some texts at a time."""
+    block, words = blocks.to_pylist()[0], words.sort_by("bucket")
+    none = np.zeros(0, np.int32)
+    lengths = np.concatenate([none, *map(_unpack, words["lengths"].to_pylist())])
+    ids = np.concatenate([none, *map(_unpack, words["ids"].to_pylist())])
+    starts, places = np.cumsum(lengths) - lengths, _unpack(block["places"])
+    first = np.concatenate([[0], np.cumsum(_unpack(block["sizes"]), dtype=np.int64)])
+    cuts = np.searchsorted(first, np.arange(0, len(places), PLACED_WORDS), "right") - 1
+    cuts = np.unique(np.concatenate([[0], cuts, [len(first) - 1]]))
+    parts = []
+    for a, b in zip(cuts, cuts[1:]):
+        own = places[first[a]:first[b]]
+        size = lengths[own]
+        ends = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+        tokens = ids[np.arange(ends[-1]) + np.repeat(starts[own] - ends[:-1], size)]
+        parts.append(pa.ListArray.from_arrays(pa.array(ends[first[a:b + 1] - first[a]], pa.int32()), pa.array(tokens)))
+    return pa.table({"doc_id": pa.array(block["doc_ids"], pa.int64()), "ids": pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks()})
 
 
 def decode_ids(ids: Column, ranks: dict[bytes, int], spark: SparkSession) -> Column:

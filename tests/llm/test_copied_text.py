@@ -7,6 +7,7 @@ import time
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -94,6 +95,37 @@ def test_compact_windows_cover_every_subsequence():
     assert all(last - first >= 6 for _, first, last in windows)
 
 
+def plain_passages(own, other):
+    """Passages of one text in another, window by window."""
+    least, known, found = repeated_passages.LEAST, set(other), []
+    for start in range(len(own) - least + 1):
+        if sum(shingle in known for shingle in own[start:start + least]) >= repeated_passages.MATCHING:
+            if found and start - found[-1][1] <= least:
+                found[-1][1] = start
+            else:
+                found.append([start, start])
+    return [{"start": a, "end": b + repeated_passages.PASSAGE_WORDS} for a, b in found]
+
+
+def test_many_pairs_are_compared_at_once(monkeypatch):
+    """Small tables make values collide; passages stay those of one pair at a time."""
+    rng, pairs = random.Random(8), []
+    for _ in range(150):
+        own = [rng.randrange(1 << 32) for _ in range(rng.choice([0, 30, 45, 46, 47, 200, 400]))]
+        cut = sorted(rng.randrange(len(own) + 1) for _ in range(4))
+        other = own[cut[0]:cut[1]] + [rng.randrange(1 << 32) for _ in range(rng.choice([0, 3, 60]))] + own[cut[2]:cut[3]]
+        pairs.append((own, other))
+    packed = [pa.array([np.array(side, np.uint32).tobytes() for side in sides], pa.binary()) for sides in zip(*pairs)]
+    want = [{"own": plain_passages(a, b), "theirs": plain_passages(b, a)} for a, b in pairs]
+    assert sum(bool(w["own"]) for w in want) > 20
+    for compared, bits in ((1 << 16, 18), (1000, 6), (1, 3)):
+        monkeypatch.setattr(repeated_passages, "COMPARED", compared)
+        monkeypatch.setattr(repeated_passages, "SLOT_BITS", bits)
+        assert repeated_passages.shared_passages(*packed).to_pylist() == want
+        assert repeated_passages.shared_passages(packed[0][20:90], packed[1][20:90]).to_pylist() == want[20:90]
+    assert repeated_passages.shared_passages(packed[0][:0], packed[1][:0]).to_pylist() == []
+
+
 def test_repeated_passages(spark, docs, corpus):
     seen = defaultdict(set)
     for doc in corpus.collect():

@@ -76,6 +76,25 @@ def test_near_duplicates(spark, docs, copies, corpus):
     assert left.count() == len({c for _, _, c in want if c != "None"}) + sum(c == "None" for _, _, c in want)
 
 
+def test_copies_that_barely_differ_too_much(spark, monkeypatch):
+    """Made-up copies of one text on both sides of the limit: all links are found, and few pairs need a comparison."""
+    rng, rows, compared = random.Random(4), [], []
+    text = [f"w{i}" for i in range(150)]
+    for i in range(240):
+        words = list(rows[rng.randrange(len(rows))].split() if i % 6 == 5 else text)
+        for _ in range(1 if i % 6 == 5 else rng.choice([2, 4, 5, 6])):
+            at = rng.randrange(len(words))
+            words[at:at + 1] = rng.choice([[f"v{rng.randrange(10 ** 6)}"], [f"v{rng.randrange(10 ** 6)}"], [], [words[at], f"v{rng.randrange(10 ** 6)}"]])
+        rows.append(" ".join(words))
+    plain = near_duplicates._of_similar_sets
+    monkeypatch.setattr(near_duplicates, "_of_similar_sets", lambda pairs, sets: compared.append(pairs.count()) or plain(pairs, sets))
+    rows = list(enumerate(rows))
+    want = plain_classes(rows)
+    assert len({c for _, _, c in want}) > 20
+    assert classes(spark.createDataFrame(rows, "doc_id bigint, text string")) == want
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (7, 7)]
     found = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()

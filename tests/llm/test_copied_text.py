@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hydrotel.llm import components, near_duplicates, repeated_passages
@@ -190,6 +191,19 @@ def test_finished_steps_leave_no_shuffle_files(spark, corpus):
     assert not made
 
 
+def test_texts_are_sent_to_python_in_small_batches(spark, monkeypatch):
+    @F.arrow_udf("long")
+    def rows(texts: pa.Array) -> pa.Array:
+        return pa.array([len(texts)] * len(texts), pa.int64())
+
+    largest = lambda docs: docs.select(rows("text").alias("n")).agg(F.max("n")).first()[0]
+    docs = spark.range(0, 5000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 400).alias("text"))
+    monkeypatch.setattr(near_duplicates, "_grouped", largest)
+    monkeypatch.setattr(repeated_passages, "_repeated_passages", largest)
+    assert 100 < near_duplicates._components(docs) < 2000 and 100 < repeated_passages.repeated_passages(docs) < 2000
+    assert largest(docs) == 5000
+
+
 def test_passages_with_a_changed_word(spark):
     """Made-up texts of random words; each pair shares a passage in which one word differs."""
     rng, rows = random.Random(5), []

@@ -18,6 +18,7 @@ from hydrotel.functions import signals as sig
 from hydrotel.operators.ledger import ledger_rows
 from hydrotel.plans import ingest as ingest_plan
 from hydrotel.plans.ledger_job import ledger_job
+from hydrotel.schema import CHANNELS
 from hydrotel.session import ensure_checkpoint_dir
 from hydrotel.sinks import csv_files, matrix_files as mf
 from hydrotel.sinks.files import save_manifest
@@ -141,6 +142,37 @@ def test_day_matrices_round_trip(spark):
     assert_same_rows(got, want.columns, [tuple(r) for r in want.collect()])
 
 
+def _made_up_samples(spark):
+    """Made up for the test: a day up to its last second with a tie, a copy and missing values, one that ends
+    early, and rows without time or unit."""
+    nan, end = float("nan"), dt.datetime(2024, 3, 6, 2, 59, 59)
+    rows = [("05", 2, 0, end, 4.0), ("05", 1, 7, end, None), ("05", 1, 3, end - dt.timedelta(hours=9), nan),
+            ("05", 1, 4, end - dt.timedelta(hours=8), 2.5), ("05", 1, 4, end - dt.timedelta(hours=8), 2.5),
+            ("05", 2, 1, end + dt.timedelta(seconds=1), 5.0), ("05", 2, 2, None, 6.0), (None, 3, 0, end, 7.0)]
+    samples = spark.createDataFrame(rows, "unit string, recording_id long, seq long, recorded_at timestamp_ntz, Potencia double")
+    return samples.select("*", *[F.lit(1.0).alias(c) for c in CHANNELS if c != "Potencia"])
+
+
+@pytest.mark.parametrize("stored", [False, True])
+def test_day_matrix_of_odd_rows(spark, stored):
+    root, key = _scratch("mat-"), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    samples = _made_up_samples(spark)
+    rows = mf.day_matrix_rows(samples, root=root if stored else None)
+    assert [(r.row_no, str(r.data[0])) for r in rows.orderBy("row_no").collect()] == [
+        (1, "nan"), (2, "2.5"), (3, "2.5"), (4, "None"), (5, "4.0")]
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")  # so that the day's file is put together from several batches
+    try:
+        manifest = save_manifest(mf.export_day_matrices(rows, f"{root}/files"), f"{root}/manifest").collect()
+    finally:
+        spark.conf.set(key, before)
+    assert [(m.path, m.n_rows) for m in manifest] == [("u05/2024.03.05-u05.mat", 5)]
+    back = mf.scan_day_matrices(mf.list_files(spark, f"{root}/files", "*.mat")).orderBy("row_no").collect()
+    assert [str(r.data[0]) for r in back] == ["nan", "2.5", "2.5", "nan", "4.0"]
+    assert [r.time_epoch for r in back] == [r.time_epoch for r in rows.orderBy("row_no").collect()]
+    assert mf.day_matrix_rows(samples.limit(0), root=f"{root}/none" if stored else None).count() == 0
+
+
 def test_workbook_sheets_rows_and_empty_sheet(spark):
     root = _scratch("xlsx-")
     rows = spark.createDataFrame(

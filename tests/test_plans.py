@@ -66,6 +66,23 @@ def test_recording_files_are_written_after_one_shuffle_of_their_samples(spark):
     assert plan[:plan.index("Window [")].count("Exchange") == 0
 
 
+def test_day_matrices_read_and_shuffle_their_samples_once(spark):
+    """The days to export and the row numbers come from stored minutes, and a file's length from its last row."""
+    import tempfile
+
+    from hydrotel.sinks import matrix_files
+    from hydrotel.sinks.files import save_table
+    from hydrotel.tables import read_table
+
+    root = tempfile.mkdtemp(prefix="matrix-", dir="/tmp")
+    rows = matrix_files.day_matrix_rows(read_table(spark, data_dir("sf0.001"), "sensor_samples"), root=root)
+    lines = _plan(rows).splitlines()
+    assert len([line for line in lines if "FileScan" in line and "recorded_at" in line]) == 1
+    assert len([line for line in lines if "Exchange hashpartitioning" in line]) == 2  # the samples and the minutes
+    export = _plan(matrix_files.export_day_matrices(save_table(rows, f"{root}/rows"), f"{root}/files"))
+    assert export.count("FileScan") == 1 and export.count("Exchange") == 1
+
+
 def test_pending_days_prune_the_stored_day_table(spark):
     """Jobs on the stored day table read only the partitions of the days they handle."""
     import os

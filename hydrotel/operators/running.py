running_periods: samples are shuffled once, by hour

Symptom: 366 MB were written to shuffles and 491 MB read from them to find the periods in 5.0 M samples (0.09 GB).
Evidence: The plan shuffled all samples by recording to drop copies and again by hour to compare neighbours. It did both twice, with and without the power, and looked through each hour once more for its first and last sample.
Fix: A sample within the longest gap of an hour's end also goes to the next hour, and likewise at its start, so each hour has all neighbours it needs. Copies are dropped in the order in which neighbours are compared. Both passes over the hours then read the same shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1623 -> 621 s, shuffle 3.92 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.41 GB, longest task 29 -> 17 s, peak JVM execution memory of a task 772 -> 506 MB; at 6 GB of input CPU 7788 -> 2384 s, shuffle 25.03 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 2.43 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 671 -> 510 MB; with hot keys, at 1 GB of input CPU 1602 -> 638 s, shuffle 3.92 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.41 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 772 -> 506 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from hydrotel.functions.clock import epoch_seconds, shift_clock
 from hydrotel.functions.signals import finite
 from hydrotel.operators.samples import ORDER, distinct_samples
 
-BLOCK_SECONDS = 3600
+HOUR_SECONDS = 3600
 
 
 def running_periods(samples: DataFrame, max_gap_seconds: float = 1.0) -> DataFrame:
@@ -22,21 +24,22 @@ def running_periods(samples: DataFrame, max_gap_seconds: float = 1.0) -> DataFra
     null, NaN or negative frequency are left out.
 
     A unit's history is one series, too long for one task.  So rows are compared within
-    hours, and one row per hour carries neighbours and open periods to the next.
+    hours, where the samples just before and after the hour are at hand too, and one row
+    per hour carries open periods to the next.
     """
-    rows = (distinct_samples(samples).select("unit", "recording_id", "seq", shift_clock("recorded_at").alias("Time"),
-                                             F.col("Frecuencia").alias("_f"), finite("Potencia").alias("_p"))
-            .where(F.col("Time").isNotNull() & ~F.isnan("_f") & (F.col("_f") >= 0))
-            .withColumn("_hour", F.floor(epoch_seconds("Time") / BLOCK_SECONDS)))
-    part = ["unit", "_hour"]
-    hour, hours = Window.partitionBy(*part).orderBy(*ORDER), Window.partitionBy("unit").orderBy("_hour")
-    sample, place = F.struct("Time", "_f"), F.struct(*ORDER)
+    reach = math.ceil(max_gap_seconds)
+    length = max(HOUR_SECONDS, 10 * reach)  # with long gaps too, few rows belong to two hours
 
-    edges = rows.groupBy(*part).agg(F.min_by(sample, place).alias("_first"), F.max_by(sample, place).alias("_last"))
-    edges = edges.select(*part, F.lag("_last").over(hours).alias("_before"), F.lead("_first").over(hours).alias("_after"))
-    rows = (rows.withColumn("_prev", F.lag(sample).over(hour)).withColumn("_next", F.lead(sample).over(hour))
-            .join(edges, part)
-            .withColumn("_prev", F.coalesce("_prev", "_before")).withColumn("_next", F.coalesce("_next", "_after")))
+    def hour_of(time: Column | str, shift: int = 0) -> Column:
+        return F.floor((epoch_seconds(time) + shift) / length)
+
+    rows = (samples.select("unit", "recording_id", "seq", shift_clock("recorded_at").alias("Time"),
+                           F.col("Frecuencia").alias("_f"), finite("Potencia").alias("_p"))
+            .where(F.col("unit").isNotNull() & F.col("Time").isNotNull() & ~F.isnan("_f") & (F.col("_f") >= 0))
+            .withColumn("_hour", F.explode(F.sequence(hour_of("Time", -reach), hour_of("Time", reach)))))
+    part = ["unit", "_hour"]
+    hour, sample, place = Window.partitionBy(*part).orderBy(*ORDER), F.struct("Time", "_f"), F.struct(*ORDER)
+    rows = distinct_samples(rows, part).withColumns({"_prev": F.lag(sample).over(hour), "_next": F.lead(sample).over(hour)})
 
     def seconds(earlier: str, later: str) -> Column:
         return F.timestamp_diff("MICROSECOND", F.col(earlier), F.col(later)) / F.lit(1e6)
@@ -46,14 +49,14 @@ def running_periods(samples: DataFrame, max_gap_seconds: float = 1.0) -> DataFra
 
     back, ahead = seconds("_prev.Time", "Time"), seconds("Time", "_next.Time")
     goes_on = near(ahead, F.col("_next._f") > 0)
-    rows = (rows.where(F.col("_f") > 0)
+    rows = (rows.where((F.col("_f") > 0) & (hour_of("Time") == F.col("_hour")))
             .withColumn("_begin", F.when(~near(back, F.col("_prev._f") > 0), place))
             .withColumn("_started", near(back, F.col("_prev._f") == 0)).withColumn("_stopped", near(ahead, F.col("_next._f") == 0))
             .withColumn("_energy", F.when(goes_on, F.col("_p") * ahead / 3600)))
     # The begin of the period that is open when an hour starts lies in an earlier hour.
     opened = rows.groupBy(*part).agg(F.max("_begin").alias("_begun"))
     opened = opened.select(*part, F.last("_begun", ignorenulls=True).over(
-        hours.rowsBetween(Window.unboundedPreceding, -1)).alias("_open"))
+        Window.partitionBy("unit").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)).alias("_open"))
     begin = F.coalesce(F.last("_begin", ignorenulls=True).over(hour.rowsBetween(Window.unboundedPreceding, 0)), F.col("_open"))
     return (rows.join(opened, part).withColumn("_period", begin)
             .groupBy("unit", "_period").agg(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrotel.functions.clock import shift_clock
@@ -40,12 +42,23 @@ def day_samples(samples: DataFrame, shift_hours: int = CLOCK_SHIFT_HOURS) -> Dat
     return with_plant_time(samples, shift_hours).where(F.col("Time").isNotNull())
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
+def distinct_samples(samples: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row per (recording_id, seq); repeated rows are identical copies.
 
     Copies are few, so looking for them before the shuffle would only fill each
     task's memory with all the rows of its part of the files.
+
+    ``within`` names columns by which the samples are compared in order afterwards.
+    Copies are neighbours in that order, so they need no shuffle of their own.  The
+    other columns break ties, so that every pass over the samples keeps the same copy.
     """
+    if within:
+        others = [c for c in samples.columns if c not in (*within, *ORDER)]
+        order = Window.partitionBy(*within).orderBy(*ORDER, *others)
+        placed = samples.withColumns({"_row": F.row_number().over(order), "_recording": F.lag("recording_id").over(order),
+                                      "_seq": F.lag("seq").over(order)})
+        return (placed.where("_row = 1 or not (_recording <=> recording_id and _seq <=> seq)")
+                .drop("_row", "_recording", "_seq"))
     return samples.repartition("recording_id", "seq").dropDuplicates(["recording_id", "seq"])
 
 

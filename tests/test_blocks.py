@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from hydrotel.operators import operations as ops
+from hydrotel.operators.running import running_periods
 from hydrotel.operators.signals import numbered_samples
 from tests.compare import assert_same_rows
 
@@ -94,6 +95,61 @@ def test_results_ignore_row_order_and_partitioning(spark, partitions):
         assert_same_rows(b, a.columns, [tuple(r) for r in a.collect()])
 
 
+def _long_series(seed):
+    """Samples over many hours, made up for the test: long runs, short and long gaps, gaps of just a second, ties,
+    copies, missing times, units, frequencies and powers, and a sample on every full hour."""
+    rng = np.random.default_rng(seed)
+    rows = []
+    for rec, unit in enumerate(("05", "0010", None)):
+        t, value = dt.datetime(2024, 3, 5, 2, 59, 57), 50.0
+        for seq in range(1500):
+            if rng.random() < 0.05:
+                value = rng.choice([0.0, 50.0, 1e-9, float("nan"), None, -1.0], p=[.3, .5, .05, .05, .05, .05])
+            power = rng.choice([10.0, 20.0, float("nan"), float("inf"), None], p=[.5, .2, .1, .1, .1])
+            row = (unit, rec, seq, None if rng.random() < 0.01 else t, value, power)
+            rows += [row] * int(rng.choice([1, 2, 3], p=[.9, .05, .05]))
+            step = rng.choice([0, 100, 900, 1000, 1001, 1_800_000], p=[.05, .3, .2, .4, .03, .02])
+            full = t.replace(minute=0, second=0, microsecond=0) + dt.timedelta(hours=1)
+            # After a long gap the series goes on shortly before the next full hour, and then meets it.
+            t = full - dt.timedelta(seconds=3) if step > 1001 else min(full, t + dt.timedelta(milliseconds=int(step)))
+    return rows
+
+
+def _running_by_hand(rows, gap):
+    units = {}
+    for unit, rec, seq, t, f, p in set(r for r in rows if r[4] is not None and r[4] >= 0):
+        if unit is not None and t is not None:
+            power = p if p is not None and math.isfinite(p) else None
+            units.setdefault(unit, {})[(rec, seq)] = (t - dt.timedelta(hours=3), rec, seq, f, power)
+    out = []
+    for unit, found in units.items():
+        series, period = sorted(found.values(), key=lambda r: r[:3]), None
+        for i, (t, rec, seq, f, p) in enumerate(series):
+            before = series[i - 1] if i and (t - series[i - 1][0]).total_seconds() <= gap else None
+            after = series[i + 1] if i + 1 < len(series) and (series[i + 1][0] - t).total_seconds() <= gap else None
+            if f == 0:
+                continue
+            if before is None or before[3] == 0:
+                period = [unit, rec, seq, t, t, 0, before is not None, False, 0.0, None]
+                out.append(period)
+            period[4], period[5], period[7] = t, period[5] + 1, after is not None and after[3] == 0
+            if p is not None:
+                period[9] = p if period[9] is None else max(p, period[9])
+                if after is not None and after[3] > 0:
+                    period[8] += p * (after[0] - t).total_seconds() / 3600
+    return [tuple(period) for period in out]
+
+
+@pytest.mark.parametrize("gap", [0.1, 1.0, 1.5, 7200.0])
+def test_running_periods_equal_a_direct_pass(spark, gap):
+    rows = _long_series(21)
+    df = spark.createDataFrame(rows, f"{SCHEMA}, Potencia double")
+    got, want = running_periods(df, gap), _running_by_hand(rows, gap)
+    assert any(r[3].hour != r[4].hour for r in want)
+    assert_same_rows(got, got.columns, want)
+    assert running_periods(df.limit(0), gap).count() == 0
+
+
 def test_one_hot_day_spreads_over_many_tasks(spark):
     """A single unit-day of overlapping recordings, made up for the test, is numbered by many tasks."""
     from pyspark.sql import functions as F

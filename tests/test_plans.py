@@ -66,6 +66,15 @@ def test_recording_files_are_written_after_one_shuffle_of_their_samples(spark):
     assert plan[:plan.index("Window [")].count("Exchange") == 0
 
 
+def test_running_periods_read_and_shuffle_their_samples_once(spark):
+    """Copies, neighbours and periods are all found where an hour's samples lie."""
+    periods = q.running_periods(spark, data_dir("sf0.001"))
+    periods.collect()
+    plan = _plan(periods).partition("== Initial Plan ==")[0]  # Spark finds repeated exchanges while it runs
+    assert len([line for line in plan.splitlines() if "FileScan" in line and "recorded_at" in line]) == 1
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_day_matrices_read_and_shuffle_their_samples_once(spark):
     """The days to export and the row numbers come from stored minutes, and a file's length from its last row."""
     import tempfile

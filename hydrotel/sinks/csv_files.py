@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hydrotel.operators.quality import validate_recordings
-from hydrotel.operators.samples import KEY, day_samples, with_plant_time
+from hydrotel.operators.samples import KEY, with_plant_time
 from hydrotel.operators.signals import numbered_samples
 from hydrotel.schema import CHANNELS, TIME
 from hydrotel.sinks.files import write_text_files
@@ -49,11 +49,11 @@ def sample_line(channels: tuple[str, ...] = CHANNELS, decimal_mark: str = ",") -
 
 def daily_csv_lines(samples: DataFrame, decimal_mark: str = ",") -> DataFrame:
     """Every line of every unit-day file: the header as line 0, then one line per sample in order."""
-    n = numbered_samples(samples, list(CHANNELS))
-    body = n.select(*KEY, F.col("pos").alias("line_no"), sample_line(CHANNELS, decimal_mark).alias("line"))
-    head = (day_samples(samples).select(*KEY).where(F.col("unit").isNotNull()).distinct()
-            .select(*KEY, F.lit(0).cast("long").alias("line_no"), F.lit(header_line()).alias("line")))
-    return body.unionByName(head)
+    # The header comes with a day's first sample.
+    numbers = F.when(F.col("pos") == 1, F.array(F.lit(0).cast("long"), "pos")).otherwise(F.array("pos"))
+    n = numbered_samples(samples, list(CHANNELS)).withColumn("line_no", F.explode(numbers))
+    line = F.when(F.col("line_no") == 0, F.lit(header_line())).otherwise(sample_line(CHANNELS, decimal_mark))
+    return n.select(*KEY, "line_no", line.alias("line"))
 
 
 def day_csv_path(unit: Column | str = "unit", day: Column | str = "day") -> Column:

@@ -173,6 +173,18 @@ def test_day_matrix_of_odd_rows(spark, stored):
     assert mf.day_matrix_rows(samples.limit(0), root=f"{root}/none" if stored else None).count() == 0
 
 
+def test_daily_csv_lines_of_odd_rows(spark):
+    samples = _made_up_samples(spark)
+    lines = csv_files.daily_csv_lines(samples).orderBy("unit", "day", "line_no").collect()
+    found = [(r.unit, f"{r.day}", r.line_no, ";".join(r.line.split(";")[:2])) for r in lines]
+    assert found == [
+        ("05", "2024-03-05", 0, "Time;Potencia"), ("05", "2024-03-05", 1, "2024-03-05 14:59:59.000000;NaN"),
+        ("05", "2024-03-05", 2, "2024-03-05 15:59:59.000000;2,5"), ("05", "2024-03-05", 3, "2024-03-05 15:59:59.000000;2,5"),
+        ("05", "2024-03-05", 4, "2024-03-05 23:59:59.000000;"), ("05", "2024-03-05", 5, "2024-03-05 23:59:59.000000;4,0"),
+        ("05", "2024-03-06", 0, "Time;Potencia"), ("05", "2024-03-06", 1, "2024-03-06 00:00:00.000000;5,0")]
+    assert csv_files.daily_csv_lines(samples.limit(0)).count() == 0
+
+
 def test_workbook_sheets_rows_and_empty_sheet(spark):
     root = _scratch("xlsx-")
     rows = spark.createDataFrame(

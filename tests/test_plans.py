@@ -66,6 +66,16 @@ def test_recording_files_are_written_after_one_shuffle_of_their_samples(spark):
     assert plan[:plan.index("Window [")].count("Exchange") == 0
 
 
+def test_daily_csv_lines_read_the_channels_once_and_the_times_twice(spark):
+    """Minutes are counted first to number the lines; headers come with the samples."""
+    from hydrotel.sinks import csv_files
+    from hydrotel.tables import read_table
+
+    plan = _plan(csv_files.daily_csv_lines(read_table(spark, data_dir("sf0.001"), "sensor_samples")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert sorted("Potencia" in line for line in scans) == [False, True]
+
+
 def test_running_periods_read_and_shuffle_their_samples_once(spark):
     """Copies, neighbours and periods are all found where an hour's samples lie."""
     periods = q.running_periods(spark, data_dir("sf0.001"))
